@@ -21,6 +21,10 @@ _TEXT_OPTIONS = {
 }
 
 
+# Stand-in the reader returns for unquoted empty fields, which become NULL.
+_NULL_MARKER = "\u0001"
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", compression: str | None = None) -> None:
     """Write headed delimited text, replacing earlier output at ``path``."""
     w = df.write.mode("overwrite").options(**_TEXT_OPTIONS).option("sep", sep)
@@ -43,10 +47,13 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     """Read output of ``write_delimited`` back with its schema.
 
     Quoted cells may hold line breaks, so files are read whole (one task per
-    part file) rather than split.
+    part file) rather than split. An unquoted empty field is NULL and a
+    quoted one (``""``) the empty string: the reader compares both to
+    ``nullValue``, so it is given a marker no cell holds.
     """
     return (
-        spark.read.schema(schema).options(**_TEXT_OPTIONS).option("emptyValue", "")
+        spark.read.schema(schema).options(**_TEXT_OPTIONS)
+        .option("nullValue", _NULL_MARKER).option("emptyValue", "")
         .option("sep", sep).option("multiLine", "true").option("mode", "FAILFAST")
         .csv(path)
     )
