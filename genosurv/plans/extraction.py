@@ -119,9 +119,16 @@ _TYPED_NAMES = {n for n, _ in TYPED_COLUMNS}
 _TYPED_SELECT = ", ".join(
     _cast_sql(c, dict(TYPED_COLUMNS)[c]) if c in _TYPED_NAMES else c for c in METADATA_COLUMNS)
 
-TYPED_METADATA_SQL = f"""SELECT {_TYPED_SELECT} FROM (SELECT *, {_BAD} AS bad_column FROM ({sql.SEQUENCES_CLEAN}))
+
+
+def typed_metadata_sql(table: str) -> str:
+    """Typed rows of a raw dump table, quarantined rows left out."""
+    return f"""SELECT {_TYPED_SELECT} FROM (SELECT *, {_BAD} AS bad_column FROM ({sql.clean_select(table)}))
 WHERE bad_column IS NULL"""
 
+
+TYPED_METADATA_SQL = typed_metadata_sql("seq_metadata")
+
 INGEST_METADATA_DUMP_SQL = TYPED_METADATA_SQL
 
 QUARANTINE_BAD_METADATA_ROWS_SQL = f"""SELECT accession_id, source_file, bad_column, CASE """ + " ".join(
