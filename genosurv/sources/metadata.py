@@ -49,8 +49,9 @@ def scan_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = "
                    multiline: bool = False) -> DataFrame:
     """Read headed delimited text files with every cell as a string.
 
-    Quotes are doubled inside quoted cells; no value is turned into NULL here
-    (missing tokens are handled by ``null_missing_tokens``). Headers become
+    Quotes are doubled inside quoted cells. Empty cells read as NULL (the
+    empty string is a missing token anyway); other missing tokens stay text
+    until ``null_missing_tokens``. Headers become
     snake_case names. Gzip files are decompressed by the reader; each file
     must share the header of the first, so read differing files separately
     and combine them with ``unionByName``.
@@ -58,7 +59,6 @@ def scan_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = "
     df = (
         spark.read.option("header", True).option("sep", sep).option("quote", '"')
         .option("escape", '"').option("inferSchema", False)
-        .option("nullValue", None).option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multiline).option("mode", "PERMISSIVE")
         .csv(paths)
@@ -144,9 +144,9 @@ def ingest_metadata(raw: DataFrame, typed_path: str, quarantine_path: str,
     """Write the typed table and its quarantine as Parquet, replacing earlier
     output, and return the rows read, kept and quarantined.
 
-    The dump is checked once; both outputs come from one persisted pass so a
-    row lands in exactly one of them. A rerun (also after a stop) overwrites
-    both outputs, so rows are never duplicated.
+    Both outputs apply the same deterministic check, so every row lands in
+    exactly one of them. A rerun (also after a stop) overwrites both
+    outputs, so rows are never duplicated.
     """
     checked = check_metadata(null_missing_tokens(raw))
     typed = cast_metadata(checked.filter(F.col("bad_column").isNull())).select(*METADATA_COLUMNS)

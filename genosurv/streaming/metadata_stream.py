@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType, FloatType, LongType, StringType, StructField, StructType,
+)
 
 from genosurv.operators.enrichment import enrich
 from genosurv.operators.frequency import OTHER_LABEL
@@ -32,11 +34,18 @@ from genosurv.sources.metadata import (
     METADATA_COLUMNS, TYPED_COLUMNS, cast_metadata, check_metadata, clean_metadata, null_missing_tokens,
 )
 
-RAW_SCHEMA = StructType([StructField(c, StringType()) for c in METADATA_COLUMNS])
-TYPED_SCHEMA = StructType.fromDDL(", ".join(
-    f"{c} {dict(TYPED_COLUMNS).get(c, 'string')}" for c in METADATA_COLUMNS))
-QUARANTINE_SCHEMA = StructType.fromDDL(
-    "accession_id string, source_file string, bad_column string, bad_value string")
+_TYPES = {"string": StringType(), "bigint": LongType(), "long": LongType(), "boolean": BooleanType(),
+          "float": FloatType()}
+
+
+def _schema(pairs) -> StructType:
+    return StructType([StructField(name, _TYPES[kind]) for name, kind in pairs])
+
+
+RAW_SCHEMA = _schema((c, "string") for c in METADATA_COLUMNS)
+TYPED_SCHEMA = _schema((c, dict(TYPED_COLUMNS).get(c, "string")) for c in METADATA_COLUMNS)
+QUARANTINE_SCHEMA = _schema([("accession_id", "string"), ("source_file", "string"), ("bad_column", "string"),
+                             ("bad_value", "string")])
 BATCH_COLUMN = "batch_id"
 
 
@@ -109,9 +118,10 @@ def volume_partial(batch: DataFrame) -> DataFrame:
         F.count(F.when(F.col("own_lab"), F.col("accession_id"))).alias("own_lab_sequences"))
 
 
-VOLUME_SCHEMA = StructType.fromDDL("region string, collection_month string, sequences long, own_lab_sequences long")
-PREVALENCE_SCHEMA = StructType.fromDDL("region string, bucket string, volume long, count long")
-LINEAGE_SCHEMA = StructType.fromDDL("bucket string, lineage_group string, count long")
+VOLUME_SCHEMA = _schema([("region", "string"), ("collection_month", "string"), ("sequences", "long"),
+                         ("own_lab_sequences", "long")])
+PREVALENCE_SCHEMA = _schema([("region", "string"), ("bucket", "string"), ("volume", "long"), ("count", "long")])
+LINEAGE_SCHEMA = _schema([("bucket", "string"), ("lineage_group", "string"), ("count", "long")])
 
 
 def prevalence_partial(globs: Sequence[str], step: str = "week") -> Callable[[DataFrame], DataFrame]:
