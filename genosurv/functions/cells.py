@@ -44,7 +44,7 @@ def plain_text(c: Column) -> Column:
 
 
 def _as_day(t: Column) -> Column:
-    return F.when(t.rlike(_FULL_DAY), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(_FULL_DAY), t.try_cast("date"))
 
 
 def repair_kind(t: Column) -> Column:

@@ -18,8 +18,12 @@ _YEAR_ONLY = r"^[0-9]{4}\z"
 
 
 def strict_date(c: Column) -> Column:
-    """The date when the text is exactly a valid ``YYYY-MM-DD`` day, else NULL."""
-    return F.when(c.rlike(_FULL_DAY), F.try_to_date(c, "yyyy-MM-dd"))
+    """The date when the text is exactly a valid ``YYYY-MM-DD`` day, else NULL.
+
+    The regex admits only the full-day shape; the cast then rejects
+    impossible days such as ``2022-02-30``.
+    """
+    return F.when(c.rlike(_FULL_DAY), c.try_cast("date"))
 
 
 def collection_month(c: Column) -> Column:

@@ -25,13 +25,19 @@ def prevalence_counts(df: DataFrame, globs: Sequence[str], step: str = "week") -
     globs = require_globs(globs)
     bucket = F.col(time_bucket(step))
     match = lineage.matches_any(F.col("pango_lineage"), globs)
+    keyed = F.col("region").isNotNull() & bucket.isNotNull()
+    # NULL keys are removed after the aggregate by a row count, rather than
+    # by a filter before it, which Catalyst would answer by deriving region
+    # and bucket a second time inside the filter.
     return (
-        df.filter(F.col("region").isNotNull() & bucket.isNotNull())
-        .groupBy(F.col("region"), bucket.alias("bucket"))
+        df.groupBy(F.col("region"), bucket.alias("bucket"))
         .agg(
+            F.count(F.when(keyed, F.lit(1))).alias("_rows"),
             F.count(F.col("accession_id")).alias("volume"),
             F.count(F.when(match, F.col("accession_id"))).alias("count"),
         )
+        .filter(F.col("_rows") > 0)
+        .drop("_rows")
     )
 
 

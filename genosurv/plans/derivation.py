@@ -74,10 +74,11 @@ def unresolved_regions(spark: SparkSession, tables: str) -> DataFrame:
 
 def lineage_first_seen(spark: SparkSession, tables: str) -> DataFrame:
     """First ISO week and row count of each lineage group in each region."""
-    df = enriched_sequences(spark, tables).filter(
-        F.col("region").isNotNull() & F.col("lineage_group").isNotNull() & F.col("collection_week").isNotNull())
-    return df.groupBy("region", "lineage_group").agg(
-        F.min("collection_week").alias("first_week"), F.count(F.lit(1)).alias("sequences"))
+    keyed = F.col("region").isNotNull() & F.col("lineage_group").isNotNull()
+    counts = enriched_sequences(spark, tables).groupBy("region", "lineage_group").agg(
+        F.min("collection_week").alias("first_week"), F.count("collection_week").alias("sequences"),
+        F.count(F.when(keyed, F.col("collection_week"))).alias("_rows"))
+    return counts.filter(F.col("_rows") > 0).drop("_rows")
 
 
 _E = sql.SEQUENCES_ENRICHED

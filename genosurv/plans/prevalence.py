@@ -20,6 +20,20 @@ from genosurv.session import run_dir
 from genosurv.sources.sinks import write_parquet
 
 
+_KEYED = F.col("region").isNotNull() & F.col("collection_month").isNotNull()
+
+
+def _present(grouped, condition, *aggs) -> DataFrame:
+    """Aggregate only groups with a row meeting ``condition``.
+
+    Used where the condition is on derived group keys: a filter before the
+    aggregate would make Catalyst derive the keys twice (once in the filter,
+    once in the projection), while this count runs on the derived values.
+    """
+    return grouped.agg(F.count(F.when(condition, F.lit(1))).alias("_rows"), *aggs) \
+        .filter(F.col("_rows") > 0).drop("_rows")
+
+
 def region_prevalence(spark: SparkSession, tables: str, globs: Sequence[str] = ("XBB", "XBB.*"),
                       step: str = "week") -> DataFrame:
     """Weekly share of each region's sequences that belong to the chosen lineages."""
@@ -69,37 +83,27 @@ def region_prevalence_matrix(spark: SparkSession, tables: str,
 
 def sequencing_volume(spark: SparkSession, tables: str) -> DataFrame:
     """Sequences and own-lab sequences per region and collection month."""
-    df = enriched_sequences(spark, tables)
-    return (
-        df.filter(F.col("region").isNotNull() & F.col("collection_month").isNotNull())
-        .groupBy("region", "collection_month")
-        .agg(
-            F.count("accession_id").alias("sequences"),
-            F.count(F.when(F.col("own_lab"), F.col("accession_id"))).alias("own_lab_sequences"),
-        )
+    return _present(
+        enriched_sequences(spark, tables).groupBy("region", "collection_month"), _KEYED,
+        F.count("accession_id").alias("sequences"),
+        F.count(F.when(F.col("own_lab"), F.col("accession_id"))).alias("own_lab_sequences"),
     )
 
 
 def region_volume_by_year(spark: SparkSession, tables: str,
                           years: Sequence[str] = ("2020", "2021", "2022", "2023")) -> DataFrame:
     """Region x collection-year matrix of sequence counts, 0 where none."""
-    df = enriched_sequences(spark, tables).filter(
-        F.col("region").isNotNull() & F.col("collection_month").isNotNull())
     year = F.substring("collection_month", 1, 4)
-    return df.groupBy("region").agg(*[
+    return _present(enriched_sequences(spark, tables).groupBy("region"), _KEYED, *[
         F.count(F.when(year == y, F.lit(1))).alias(y) for y in years
     ])
 
 
 def own_lab_share(spark: SparkSession, tables: str) -> DataFrame:
     """Share of each region's monthly sequences produced by the own laboratory."""
-    df = enriched_sequences(spark, tables).filter(
-        F.col("region").isNotNull() & F.col("collection_month").isNotNull())
-    return (
-        df.groupBy("region", "collection_month")
-        .agg(F.count(F.lit(1)).alias("total"), F.count(F.when(F.col("own_lab"), F.lit(1))).alias("own_lab"))
-        .withColumn("share", F.col("own_lab") / F.col("total"))
-    )
+    counts = _present(enriched_sequences(spark, tables).groupBy("region", "collection_month"), _KEYED,
+                      F.count(F.lit(1)).alias("total"), F.count(F.when(F.col("own_lab"), F.lit(1))).alias("own_lab"))
+    return counts.withColumn("share", F.col("own_lab") / F.col("total"))
 
 
 def _lags(spark: SparkSession, tables: str) -> DataFrame:
