@@ -20,7 +20,8 @@ from genosurv.session import run_dir
 from genosurv.sources.sinks import write_parquet
 
 
-_KEYED = F.col("region").isNotNull() & F.col("collection_month").isNotNull()
+def _keyed():
+    return F.col("region").isNotNull() & F.col("collection_month").isNotNull()
 
 
 def _present(grouped, condition, *aggs) -> DataFrame:
@@ -84,7 +85,7 @@ def region_prevalence_matrix(spark: SparkSession, tables: str,
 def sequencing_volume(spark: SparkSession, tables: str) -> DataFrame:
     """Sequences and own-lab sequences per region and collection month."""
     return _present(
-        enriched_sequences(spark, tables).groupBy("region", "collection_month"), _KEYED,
+        enriched_sequences(spark, tables).groupBy("region", "collection_month"), _keyed(),
         F.count("accession_id").alias("sequences"),
         F.count(F.when(F.col("own_lab"), F.col("accession_id"))).alias("own_lab_sequences"),
     )
@@ -94,14 +95,14 @@ def region_volume_by_year(spark: SparkSession, tables: str,
                           years: Sequence[str] = ("2020", "2021", "2022", "2023")) -> DataFrame:
     """Region x collection-year matrix of sequence counts, 0 where none."""
     year = F.substring("collection_month", 1, 4)
-    return _present(enriched_sequences(spark, tables).groupBy("region"), _KEYED, *[
+    return _present(enriched_sequences(spark, tables).groupBy("region"), _keyed(), *[
         F.count(F.when(year == y, F.lit(1))).alias(y) for y in years
     ])
 
 
 def own_lab_share(spark: SparkSession, tables: str) -> DataFrame:
     """Share of each region's monthly sequences produced by the own laboratory."""
-    counts = _present(enriched_sequences(spark, tables).groupBy("region", "collection_month"), _KEYED,
+    counts = _present(enriched_sequences(spark, tables).groupBy("region", "collection_month"), _keyed(),
                       F.count(F.lit(1)).alias("total"), F.count(F.when(F.col("own_lab"), F.lit(1))).alias("own_lab"))
     return counts.withColumn("share", F.col("own_lab") / F.col("total"))
 
