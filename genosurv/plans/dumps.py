@@ -138,13 +138,24 @@ def reissued_metadata_changes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def duplicate_accessions(spark: SparkSession, tables: str) -> DataFrame:
-    """Accessions occurring more than once in one dump, with how many rows differ."""
-    distinct_rows = all_dumps(spark, tables).groupBy(*METADATA_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        distinct_rows.groupBy("source_file", "accession_id")
-        .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    """Accessions occurring more than once in one dump, with how many rows differ.
+
+    Repeated keys are found first from the two key columns alone (a partial
+    aggregate); only the rows of those keys, a small share of the dump, are
+    then shuffled whole to count their distinct versions.
+    """
+    rows = all_dumps(spark, tables)
+    keys = ["source_file", "accession_id"]
+    repeated = (
+        rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
         .filter(F.col("rows") >= 2)
     )
+    versions = (
+        rows.join(repeated.select(*keys), keys, "left_semi")
+        .groupBy(*METADATA_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_rows"))
+    )
+    return repeated.join(versions, keys).select(*keys, "rows", "distinct_rows")
 
 
 def late_submissions(spark: SparkSession, tables: str, late_days: int = 90) -> DataFrame:
