@@ -38,11 +38,20 @@ def token_struct(token: Column) -> Column:
 
 def parsed_tokens(c: Column, gene: str | None = None) -> Column:
     """Array of ``struct(gene, ref, pos, seq)`` for the list, optionally only
-    the tokens whose gene equals ``gene`` exactly."""
-    toks = all_tokens(c)
-    if gene is not None:
-        prefix = gene + "_"
-        toks = F.filter(toks, lambda t: t.startswith(prefix))
+    the tokens whose gene equals ``gene`` exactly.
+
+    For all genes, each group is extracted by its own pass over the list and
+    the four aligned arrays are zipped (the same matches are found in every
+    pass). For one gene, whole tokens are filtered by prefix first, so only
+    that gene's few tokens are split.
+    """
+    if gene is None:
+        empty = F.array().cast("array<string>")
+        groups = [F.coalesce(F.regexp_extract_all(c, F.lit(TOKEN_PATTERN), i), empty) for i in (1, 2, 3, 4)]
+        return F.transform(F.arrays_zip(*groups), lambda t: F.struct(
+            t["0"].alias("gene"), t["1"].alias("ref"), t["2"].cast("int").alias("pos"), t["3"].alias("seq")))
+    prefix = gene + "_"
+    toks = F.filter(all_tokens(c), lambda t: t.startswith(prefix))
     return F.transform(toks, token_struct)
 
 
