@@ -50,22 +50,6 @@ def total_rows(df: DataFrame, name: str = "total") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
-def kept_values(counts: DataFrame, value: str, count: str, cutoff: float) -> DataFrame:
-    """Non-NULL values whose share of all counted rows is at least ``cutoff``.
-
-    ``counts`` holds one row per (value, ...) with a count and may include a
-    NULL value, which still counts in the total. The result has at most
-    ``1 / cutoff`` rows, which bounds any broadcast of it.
-    """
-    per_value = counts.groupBy(value).agg(F.sum(count).alias("_n"))
-    total = counts.agg(F.sum(count).alias("_total"))
-    return (
-        per_value.crossJoin(F.broadcast(total))
-        .filter(F.col(value).isNotNull() & (F.col("_n") / F.col("_total") >= F.lit(cutoff)))
-        .select(value)
-    )
-
-
 def frequent_values(df: DataFrame, column: str, cutoff: float) -> DataFrame:
     """Values with count / total >= cutoff, where total counts every row.
 
@@ -83,14 +67,20 @@ def frequent_values(df: DataFrame, column: str, cutoff: float) -> DataFrame:
 
 def lump_labels(counts: DataFrame, value: str, count: str, cutoff: float,
                 label: str = "lineage", other: str = OTHER_LABEL) -> DataFrame:
-    """Add ``label``: the value when it is kept by the cutoff, else ``other``
-    (NULL values included). The kept set is broadcast; it has at most
-    ``1 / cutoff`` entries."""
-    kept = kept_values(counts, value, count, cutoff).withColumn("_kept", F.lit(True))
+    """Add ``label``: the value when its share of all counted rows reaches
+    ``cutoff``, else ``other`` (NULL values included).
+
+    The value totals are a window over the aggregate partitioned by value
+    (a hot value has one row per other key there), and the grand total is a
+    one-row aggregate of the same counts, so the input is aggregated once.
+    """
+    total = counts.agg(F.sum(count).alias("_total"))
+    kept = F.col(value).isNotNull() & (F.col("_n") / F.col("_total") >= F.lit(cutoff))
     return (
-        counts.join(F.broadcast(kept), on=value, how="left")
-        .withColumn(label, F.when(F.col("_kept"), F.col(value)).otherwise(F.lit(other)))
-        .drop("_kept")
+        counts.withColumn("_n", F.sum(count).over(Window.partitionBy(value)))
+        .crossJoin(F.broadcast(total))
+        .withColumn(label, F.when(kept, F.col(value)).otherwise(F.lit(other)))
+        .drop("_n", "_total")
     )
 
 
@@ -99,19 +89,25 @@ def frequency_table(df: DataFrame, column: str) -> DataFrame:
 
     One row per non-NULL value: ``value, count, total, frequency,
     cum_frequency, rank``; order is count descending, then value ascending.
-    The running sum runs over the table of distinct values, whose size is
-    bounded by the vocabulary of the column, not by the number of rows.
+    The total, running sum and rank are one window stage over the table of
+    distinct values, whose size is bounded by the vocabulary of the column,
+    not by the number of rows. The NULL value (counted in the total) sorts
+    after every other value and is dropped last.
     """
     counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("count"))
-    total = counts.agg(F.sum("count").alias("total"))
-    order = Window.orderBy(F.desc("count"), F.asc("value"))
+    order = Window.orderBy(F.col("value").isNull(), F.desc("count"), F.asc("value"))
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = Window.partitionBy()
     return (
-        counts.filter(F.col("value").isNotNull()).crossJoin(F.broadcast(total))
-        .withColumn("frequency", F.col("count") / F.col("total"))
-        .withColumn("cum_frequency", F.sum("count").over(running) / F.col("total"))
-        .withColumn("rank", F.row_number().over(order))
-        .select("value", "count", "total", "frequency", "cum_frequency", "rank")
+        counts.select(
+            "value", "count",
+            F.sum("count").over(everything).alias("total"),
+            F.sum("count").over(running).alias("_running"),
+            F.row_number().over(order).alias("rank"),
+        )
+        .filter(F.col("value").isNotNull())
+        .select("value", "count", "total", (F.col("count") / F.col("total")).alias("frequency"),
+                (F.col("_running") / F.col("total")).alias("cum_frequency"), "rank")
     )
 
 

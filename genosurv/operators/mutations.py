@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genosurv.functions import lineage
@@ -76,18 +76,6 @@ def defining_mutations(df: DataFrame, by: str, threshold: float = 0.9, gene: str
     )
 
 
-def kept_tokens(token_counts: DataFrame, total: DataFrame, cutoff: float) -> DataFrame:
-    """Tokens whose occurrences over all rows divided by the row count reach
-    the cutoff. At most (tokens per row) / cutoff survive, so the result is
-    broadcast by callers."""
-    occurrences = token_counts.groupBy("mutation").agg(F.sum("count").alias("_occ"))
-    return (
-        occurrences.crossJoin(F.broadcast(total))
-        .filter(F.col("_occ") / F.col("_total") >= F.lit(cutoff))
-        .select("mutation")
-    )
-
-
 def mutation_timeline(df: DataFrame, globs: Sequence[str] = (), cutoff: float = 0.5, step: str = "week",
                       start: str | None = None, end: str | None = None, gene: str = "Spike",
                       by: Sequence[str] = ()) -> DataFrame:
@@ -105,15 +93,20 @@ def mutation_timeline(df: DataFrame, globs: Sequence[str] = (), cutoff: float =
     tokens = scope.select(*keys, F.explode(gene_tokens(F.col("aa_substitutions"), gene)).alias("mutation"))
     counts = tokens.groupBy(*keys, "mutation").agg(F.count(F.lit(1)).alias("count"))
     total = scope.agg(F.count(F.lit(1)).alias("_total"))
-    kept = kept_tokens(counts, total, cutoff)
     present = None
     for k in keys:
         c = F.col(k).isNotNull()
         present = c if present is None else present & c
-    bucket_totals = scope.filter(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("total"))
+    bucket_totals = scope.groupBy(*keys).agg(F.count(F.lit(1)).alias("total"))
+    # Occurrences over all rows come from a window over the token counts
+    # partitioned by token, so tokens are exploded and counted only once.
+    occurrences = F.sum("count").over(Window.partitionBy("mutation"))
+    kept = (
+        counts.withColumn("_occ", occurrences).crossJoin(F.broadcast(total))
+        .filter((F.col("_occ") / F.col("_total") >= F.lit(cutoff)) & present)
+    )
     return (
-        counts.filter(present).join(F.broadcast(kept), on="mutation", how="left_semi")
-        .join(bucket_totals, on=keys)
+        kept.join(bucket_totals, on=keys)
         .select(*keys, "mutation", "total", "count",
                 (F.col("count") / F.col("total")).alias("frequency"),
                 token_position(F.col("mutation")).alias("pos"))

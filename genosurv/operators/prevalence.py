@@ -94,9 +94,17 @@ def lineage_share_from_counts(counts: DataFrame, cutoff: float = 0.01, by: Seque
     """
     by = list(by)
     labelled = lump_labels(counts, "lineage_group", "count", cutoff, "lineage", other)
+    keyed = None
     for k in by + ["bucket"]:
-        labelled = labelled.filter(F.col(k).isNotNull())
-    summed = labelled.groupBy(*by, "bucket", "lineage").agg(F.sum("count").cast("bigint").alias("count"))
+        c = F.col(k).isNotNull()
+        keyed = c if keyed is None else keyed & c
+    # NULL keys are dropped by a count after the aggregate: a filter on the
+    # keys would be pushed into the shared counts and stop their reuse.
+    summed = (
+        labelled.groupBy(*by, "bucket", "lineage")
+        .agg(F.sum("count").cast("bigint").alias("count"), F.count(F.when(keyed, F.lit(1))).alias("_rows"))
+        .filter(F.col("_rows") > 0).drop("_rows")
+    )
     return share_within(summed, by + ["bucket"]).select(*by, "bucket", "lineage", "count", "share")
 
 
@@ -116,7 +124,7 @@ def relabel_lineages(df: DataFrame, cutoff: float = 0.01, other: str = OTHER_LAB
     """Every row with its lumped chart label in ``label``."""
     counts = df.groupBy("lineage_group").agg(F.count(F.lit(1)).alias("count"))
     labels = lump_labels(counts, "lineage_group", "count", cutoff, label, other)
-    kept = labels.filter(F.col(label) != F.lit(other)).select("lineage_group", F.lit(True).alias("_kept"))
+    kept = labels.filter(F.col(label) == F.col("lineage_group")).select("lineage_group", F.lit(True).alias("_kept"))
     return (
         df.join(F.broadcast(kept), on="lineage_group", how="left")
         .withColumn(label, F.when(F.col("_kept"), F.col("lineage_group")).otherwise(F.lit(other)))
