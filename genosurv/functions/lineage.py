@@ -91,16 +91,21 @@ def unique_globs(globs: Iterable[str]) -> list[str]:
     return list(dict.fromkeys(globs))
 
 
-def matches_any(c: Column, globs: Sequence[str]) -> Column:
-    """True when the value matches any glob; NULL values never match."""
-    globs = unique_globs(globs)
-    if not globs:
-        return F.lit(True)
+def any_glob(c: Column, globs: Sequence[str]) -> Column:
+    """OR of the glob tests; NULL for a NULL value. As a filter condition it
+    can be pushed into the Parquet scan."""
     cond = None
-    for g in globs:
+    for g in unique_globs(globs):
         p = glob_predicate(c, g)
         cond = p if cond is None else (cond | p)
-    return F.coalesce(cond, F.lit(False))
+    return F.lit(True) if cond is None else cond
+
+
+def matches_any(c: Column, globs: Sequence[str]) -> Column:
+    """True when the value matches any glob; NULL values never match."""
+    if not unique_globs(globs):
+        return F.lit(True)
+    return F.coalesce(any_glob(c, globs), F.lit(False))
 
 
 def lineage_cut(c: Column) -> Column:

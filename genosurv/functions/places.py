@@ -51,13 +51,18 @@ def place_predicate(location: Column, pattern: str) -> Column:
     return location.contains(pattern)
 
 
+def any_place(location: Column, patterns: Sequence[str]) -> Column:
+    """OR of the place tests; NULL for a NULL location. As a filter condition
+    it can be pushed into the Parquet scan."""
+    cond = None
+    for p in dict.fromkeys(patterns):
+        q = place_predicate(location, p)
+        cond = q if cond is None else (cond | q)
+    return F.lit(True) if cond is None else cond
+
+
 def matches_any_place(location: Column, patterns: Sequence[str]) -> Column:
     """True when the location contains any pattern; NULL never matches."""
-    patterns = list(dict.fromkeys(patterns))
     if not patterns:
         return F.lit(True)
-    cond = None
-    for p in patterns:
-        q = place_predicate(location, p)
-        cond = q if cond is None else (cond | q)
-    return F.coalesce(cond, F.lit(False))
+    return F.coalesce(any_place(location, patterns), F.lit(False))

@@ -21,6 +21,15 @@ def null_missing(c: Column) -> Column:
     return F.when(c.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
+def present(c: Column) -> Column:
+    """True when the raw cell holds a value (not NULL, not a missing token).
+
+    Filters on raw dump columns add this guard instead of reading the
+    cleaned column, so they stay exact and Spark can push them into the scan.
+    """
+    return c.isNotNull() & ~c.isin(*MISSING_TOKENS)
+
+
 def first_match(c: Column, pattern: str, group: int = 1) -> Column:
     """The group of the first regex match, or NULL when nothing matches."""
     return F.nullif(F.regexp_extract(c, pattern, group), F.lit(""))

@@ -14,20 +14,29 @@ from pyspark.sql import functions as F
 
 from genosurv.functions import lineage, places
 from genosurv.functions.dates import time_bucket
+from genosurv.functions.text import present
 
 
 def filter_location(df: DataFrame, patterns: Sequence[str], column: str = "location") -> DataFrame:
-    """Rows whose location contains any pattern (case-sensitive)."""
+    """Rows whose location contains any pattern (case-sensitive).
+
+    Exact on raw or cleaned rows (missing tokens never match); applied to a
+    raw scan, the substring tests reach the Parquet reader.
+    """
     if not patterns:
         return df
-    return df.filter(places.matches_any_place(F.col(column), patterns))
+    c = F.col(column)
+    return df.filter(present(c) & places.any_place(c, patterns))
 
 
 def filter_lineage(df: DataFrame, globs: Sequence[str], column: str = "pango_lineage") -> DataFrame:
-    """Rows whose whole lineage matches any shell-style glob; NULL never matches."""
+    """Rows whose whole lineage matches any shell-style glob; NULL and missing
+    tokens never match. Exact on raw or cleaned rows; applied to a raw scan,
+    equality and prefix tests reach the Parquet reader."""
     if not globs:
         return df
-    return df.filter(lineage.matches_any(F.col(column), globs))
+    c = F.col(column)
+    return df.filter(present(c) & lineage.any_glob(c, globs))
 
 
 def filter_metadata(df: DataFrame, locations: Sequence[str] = (), globs: Sequence[str] = ()) -> DataFrame:

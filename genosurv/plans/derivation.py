@@ -16,7 +16,9 @@ from genosurv.functions.places import location_country
 from genosurv.operators.enrichment import with_lineage_labels, with_place_and_time
 from genosurv.operators.filters import filter_lineage, filter_location, filter_own_lab, filter_time_range
 from genosurv.plans import sql
-from genosurv.plans.common import enriched_sequences, sequences
+from genosurv.plans.common import SEQUENCES, enriched_sequences, sequences
+from genosurv.session import table
+from genosurv.sources.metadata import clean_metadata
 
 
 def enrich_metadata(spark: SparkSession, tables: str) -> DataFrame:
@@ -34,13 +36,15 @@ def lineage_labels(spark: SparkSession, tables: str) -> DataFrame:
 def filter_location_job(spark: SparkSession, tables: str,
                         patterns: Sequence[str] = ("Crimea", "Moscow")) -> DataFrame:
     """Sequences whose location contains any of the place names."""
-    return filter_location(sequences(spark, tables), patterns).select("accession_id", "virus_name", "location")
+    raw = table(spark, tables, SEQUENCES)
+    return clean_metadata(filter_location(raw, patterns)).select("accession_id", "virus_name", "location")
 
 
 def filter_lineage_job(spark: SparkSession, tables: str,
                        globs: Sequence[str] = ("BA.1", "BA.1.*", "AY.?2*", "XBB.1.[59]*")) -> DataFrame:
     """Sequences whose whole lineage matches any of the globs."""
-    return filter_lineage(sequences(spark, tables), globs).select("accession_id", "pango_lineage")
+    raw = table(spark, tables, SEQUENCES)
+    return clean_metadata(filter_lineage(raw, globs)).select("accession_id", "pango_lineage")
 
 
 def filter_time_range_job(spark: SparkSession, tables: str, step: str = "week",

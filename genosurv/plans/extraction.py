@@ -51,20 +51,21 @@ def extract(spark: SparkSession, raw: DataFrame, output: str, locations: Sequenc
     """Typed rows matching the places and lineages, optionally enriched,
     written as tab-separated files with a header and read back.
 
-    Enrichment is row-local, so it is the same before or after the filter.
-    Rows read and kept are logged.
+    The place and lineage filters run on the raw scan, where Spark pushes
+    them into the Parquet reader; typing and enrichment are row-local, so
+    their order with the filter does not change the result. Rows read (a
+    count from the scan) and rows kept (observed during the write) are
+    logged.
     """
-    typed = typed_metadata(raw)
-    seen, kept = Observation("rows_read"), Observation("rows_kept")
-    rows = typed.observe(seen, F.count(F.lit(1)).alias("rows"))
+    kept = Observation("rows_kept")
+    rows = typed_metadata(filter_metadata(raw, locations, globs))
     if enriched:
         rows = enrich(rows)
-    rows = filter_metadata(rows, locations, globs).observe(kept, F.count(F.lit(1)).alias("rows"))
     columns = list(METADATA_COLUMNS) + (list(ENRICHED_COLUMNS) if enriched else [])
-    rows = rows.select(*columns)
+    rows = rows.select(*columns).observe(kept, F.count(F.lit(1)).alias("rows"))
     schema: StructType = rows.schema
     write_tsv(rows, output, compression)
-    log.info("metadata extract: %d rows read, %d kept", seen.get["rows"], kept.get["rows"])
+    log.info("metadata extract: %d rows read, %d kept", raw.count(), kept.get["rows"])
     return read_delimited(spark, output, schema)
 
 

@@ -13,7 +13,10 @@ from genosurv.operators.mutations import (
     mutation_timeline as timeline, profile,
 )
 from genosurv.plans import sql
-from genosurv.plans.common import enriched_sequences, sequences
+from genosurv.operators.filters import filter_lineage
+from genosurv.plans.common import SEQUENCES, enriched_sequences, sequences
+from genosurv.session import table
+from genosurv.sources.metadata import clean_metadata
 from genosurv.operators.enrichment import with_lineage_labels, with_place_and_time
 
 
@@ -67,7 +70,8 @@ def spike_positions_ordered(spark: SparkSession, tables: str) -> DataFrame:
 def mutation_profile(spark: SparkSession, tables: str, globs: Sequence[str] = ("BA.1*", "AY.*"),
                      gene: str = "Spike") -> DataFrame:
     """Per lineage glob, how often each Spike position and residue occurs."""
-    return glob_profile(sequences(spark, tables), globs, gene)
+    scope = clean_metadata(filter_lineage(table(spark, tables, SEQUENCES), globs))
+    return glob_profile(scope, globs, gene)
 
 
 def mutation_profile_by_lineage_cut(spark: SparkSession, tables: str, gene: str = "Spike") -> DataFrame:
@@ -89,8 +93,12 @@ def mutation_timeline(spark: SparkSession, tables: str, cutoff: float = 0.5, ste
 def mutation_timeline_lineage(spark: SparkSession, tables: str, globs: Sequence[str] = ("BA.5*", "BQ.1*"),
                               cutoff: float = 0.3, step: str = "month", start: str = "2022-06",
                               end: str = "2023-01") -> DataFrame:
-    """Monthly frequency of common Spike tokens within chosen lineages and a period."""
-    return timeline(with_place_and_time(sequences(spark, tables)), globs, cutoff, step, start, end)
+    """Monthly frequency of common Spike tokens within chosen lineages and a period.
+
+    The lineage filter runs on the raw scan so it reaches the Parquet reader.
+    """
+    scope = clean_metadata(filter_lineage(table(spark, tables, SEQUENCES), globs))
+    return timeline(with_place_and_time(scope), (), cutoff, step, start, end)
 
 
 def mutation_timeline_by_region(spark: SparkSession, tables: str, cutoff: float = 0.5,
