@@ -140,3 +140,21 @@ def other_breakdown(df: DataFrame, cutoff: float = 0.01, other: str = OTHER_LABE
         labels.filter((F.col("lineage") == F.lit(other)) & F.col("lineage_group").isNotNull())
         .select("lineage_group", F.col("count").cast("bigint").alias("count"))
     )
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def pivot_region_time(cells: DataFrame, buckets: Sequence[str], value: str = "pct") -> DataFrame:
+    """Region x bucket matrix of ``value``; absent cells are 0, so 'not
+    sequenced' looks like 'not found'. The bucket list fixes the columns."""
+    wide = cells.groupBy("region").pivot("bucket", list(buckets)).agg(F.first(value))
+    return wide.select("region", *[F.coalesce(F.col(_quoted(b)), F.lit(0)).alias(b) for b in buckets])
+
+
+def pivot_time_lineage(shares: DataFrame, labels: Sequence[str], value: str = "share") -> DataFrame:
+    """Bucket x lineage-label matrix of ``value``; absent cells are 0. Column
+    names are data values such as ``BA.1.*``, quoted where referenced."""
+    wide = shares.groupBy("bucket").pivot("lineage", list(labels)).agg(F.first(value))
+    return wide.select("bucket", *[F.coalesce(F.col(_quoted(x)), F.lit(0.0)).alias(x) for x in labels])

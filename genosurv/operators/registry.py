@@ -36,6 +36,28 @@ class RegistryScheme:
     fix_dates: tuple[str, ...] = DATE_COLUMNS
     columns: tuple[str, ...] = TARGET_COLUMNS
 
+    @classmethod
+    def from_config(cls, config: Mapping, table: str, source_id: str | None = None) -> "RegistryScheme":
+        """Scheme of one table from a registry configuration mapping.
+
+        The mapping holds a global ``columns`` list, an optional global
+        ``fix-dates`` list and ``tables.<table>`` entries with ``read``
+        (reader options; ``usecols`` names the columns read), ``concat``
+        and ``rename``. Load YAML with ``yaml.safe_load`` before passing it.
+        """
+        entry = config["tables"][table]
+        read = entry.get("read", {}).get("usecols")
+        if not read:
+            raise ValueError(f"scheme of {table!r} names no columns to read")
+        return cls(
+            source_id=source_id or table,
+            read=tuple(read),
+            concat={k: tuple(v) for k, v in (entry.get("concat") or {}).items()},
+            rename=dict(entry.get("rename") or {}),
+            fix_dates=tuple(config.get("fix-dates") or ()),
+            columns=tuple(config["columns"]),
+        )
+
 
 def to_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each listed column as text: decoded cells through ``cell_text``, plain

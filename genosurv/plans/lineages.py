@@ -19,7 +19,8 @@ from genosurv.operators.frequency import (
     OTHER_LABEL, frequency_table, frequent_values, grouped_frequency_table,
 )
 from genosurv.operators.prevalence import (
-    lineage_counts, lineage_share as share, lineage_share_from_counts, other_breakdown, relabel_lineages,
+    lineage_counts, lineage_share as share, lineage_share_from_counts, other_breakdown, pivot_time_lineage,
+    relabel_lineages,
 )
 from genosurv.plans import sql
 from genosurv.plans.common import enriched_sequences, sequences
@@ -56,10 +57,7 @@ def lineage_share_matrix(spark: SparkSession, tables: str, cutoff: float = 0.01,
     """
     shares = share(enriched_sequences(spark, tables), cutoff, step)
     labels = sorted(r["lineage"] for r in shares.select("lineage").distinct().collect())
-    wide = shares.groupBy("bucket").pivot("lineage", labels).agg(F.first("share"))
-    return wide.select("bucket", *[
-        F.coalesce(F.col("`" + label.replace("`", "``") + "`"), F.lit(0.0)).alias(label) for label in labels
-    ])
+    return pivot_time_lineage(shares, labels)
 
 
 def lineage_other_breakdown(spark: SparkSession, tables: str, cutoff: float = 0.01) -> DataFrame:

@@ -158,3 +158,34 @@ def ingest_metadata(raw: DataFrame, typed_path: str, quarantine_path: str,
     kept = spark.read.parquet(typed_path).count()
     quarantined = spark.read.parquet(quarantine_path).count()
     return {"read": kept + quarantined, "kept": kept, "quarantined": quarantined}
+
+
+def scan_metadata(spark: SparkSession, paths: str | Sequence[str], member: str = "metadata.tsv") -> DataFrame:
+    """Typed rows of dump files: ``.tsv``/``.csv`` (plain or gzip) through
+    Spark's text reader, ``.xz`` files (``.tar.xz`` archives holding
+    ``member`` or bare ``.tsv.xz``) through the archive scan, since Spark's
+    reader would return undecoded bytes for xz.
+
+    Dumps are tab-separated whatever their suffix. Headers bind by name, so
+    files with reordered columns can be mixed; missing tokens become NULL and
+    untypable rows are left out (see ``quarantined_metadata``).
+    """
+    from genosurv.sources.archives import scan_archives
+
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    unknown = [p for p in paths if not any(s in p.rsplit("/", 1)[-1] for s in (".tsv", ".csv", ".tar"))]
+    if unknown:
+        raise ValueError(f"unknown dump suffix: {unknown[0]}")
+    archived = [p for p in paths if p.endswith(".xz")]
+    text = [p for p in paths if not p.endswith(".xz")]
+    parts = []
+    for p in text:
+        scanned = scan_delimited(spark, p, "\t")
+        parts.append(scanned.select(*[
+            F.col(c) if c in scanned.columns else F.lit(None).cast("string").alias(c) for c in METADATA_COLUMNS]))
+    if archived:
+        parts.append(scan_archives(spark, archived, member).drop("archive"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return typed_metadata(out)
