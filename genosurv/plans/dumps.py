@@ -86,16 +86,26 @@ def upsert_metadata_snapshot(spark: SparkSession, tables: str, store: str | None
 
 
 def new_accessions_per_dump(spark: SparkSession, tables: str) -> DataFrame:
-    """Per later dump: rows, new accessions and re-issued accessions."""
+    """Per later dump: rows, new accessions and re-issued accessions.
+
+    One aggregate per accession gives its first dump date and the set of
+    later dumps holding it (bounded by the number of dumps), so there is no
+    join on accession and a hot accession is reduced map-side.
+    """
+    base = with_dump_date(table(spark, tables, SEQUENCES)).select(
+        "accession_id", "dump_date", F.lit(None).cast("struct<dump_date:date,source_file:string>").alias("_later"))
     updates = with_dump_date(table(spark, tables, UPDATES))
-    firsts = first_seen(all_dumps(spark, tables))
-    rows = updates.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-    ids = updates.select("source_file", "dump_date", "accession_id").distinct().join(firsts, "accession_id")
-    is_new = F.col("first_dump_date") >= F.col("dump_date")
-    kinds = ids.groupBy("source_file").agg(
-        F.count(F.when(is_new, F.lit(1))).alias("new_accessions"),
-        F.count(F.when(~is_new, F.lit(1))).alias("reissued_accessions"),
+    later = updates.select("accession_id", "dump_date",
+                           F.struct("dump_date", "source_file").alias("_later"))
+    per_acc = base.unionByName(later).groupBy("accession_id").agg(
+        F.min("dump_date").alias("first_dump_date"), F.collect_set("_later").alias("_dumps"))
+    kinds = (
+        per_acc.select("first_dump_date", F.explode("_dumps").alias("d"))
+        .groupBy(F.col("d.source_file").alias("source_file"))
+        .agg(F.count(F.when(F.col("first_dump_date") >= F.col("d.dump_date"), F.lit(1))).alias("new_accessions"),
+             F.count(F.when(F.col("first_dump_date") < F.col("d.dump_date"), F.lit(1))).alias("reissued_accessions"))
     )
+    rows = updates.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
     return rows.join(kinds, "source_file").select("source_file", "rows", "new_accessions", "reissued_accessions")
 
 

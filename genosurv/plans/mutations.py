@@ -80,6 +80,15 @@ def mutation_profile_by_lineage_cut(spark: SparkSession, tables: str, gene: str
     return profile(df, ["lineage_cut"], gene)
 
 
+def mutation_profile_by_region(spark: SparkSession, tables: str, gene: str = "Spike") -> DataFrame:
+    """Spike position and residue profile of each region and collection month,
+    as proportions of that region-month's sequences (rows without tokens
+    included), for comparing regional mutation mixes over time."""
+    keyed = F.col("region").isNotNull() & F.col("collection_month").isNotNull()
+    df = with_place_and_time(sequences(spark, tables)).filter(keyed)
+    return profile(df, ["region", "collection_month"], gene)
+
+
 def lineage_defining_mutations(spark: SparkSession, tables: str, threshold: float = 0.9) -> DataFrame:
     """Spike positions and residues present in at least 90% of a lineage group."""
     return defining_mutations(with_lineage_labels(sequences(spark, tables)), "lineage_group", threshold)
@@ -164,6 +173,13 @@ SELECT k.lineage_cut, pos, seq, CAST(count(*) AS BIGINT) AS count, count(*) / ma
 FROM ({_tokens_sql('SELECT * FROM e', 'lineage_cut')}) k JOIN n USING (lineage_cut)
 WHERE gene = 'Spike' GROUP BY k.lineage_cut, pos, seq"""
 
+MUTATION_PROFILE_BY_REGION_SQL = f"""WITH e AS (SELECT * FROM ({_E})
+    WHERE region IS NOT NULL AND collection_month IS NOT NULL),
+n AS (SELECT region, collection_month, count(*) AS n FROM e GROUP BY 1, 2)
+SELECT k.region, k.collection_month, pos, seq, CAST(count(*) AS BIGINT) AS count, count(*) / max(n.n) AS proportion
+FROM ({_tokens_sql('SELECT * FROM e', 'region, collection_month')}) k JOIN n USING (region, collection_month)
+WHERE gene = 'Spike' GROUP BY k.region, k.collection_month, pos, seq"""
+
 LINEAGE_DEFINING_MUTATIONS_SQL = f"""WITH e AS (SELECT *, row_number() OVER () AS rid FROM ({_E})
     WHERE lineage_group IS NOT NULL),
 n AS (SELECT lineage_group, count(*) AS n FROM e GROUP BY 1),

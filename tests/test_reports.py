@@ -50,6 +50,7 @@ CASES = {
     "mutation_profile": (m.mutation_profile, m.MUTATION_PROFILE_SQL),
     "mutation_profile_by_lineage_cut": (m.mutation_profile_by_lineage_cut, m.MUTATION_PROFILE_BY_LINEAGE_CUT_SQL),
     "lineage_defining_mutations": (m.lineage_defining_mutations, m.LINEAGE_DEFINING_MUTATIONS_SQL),
+    "mutation_profile_by_region": (m.mutation_profile_by_region, m.MUTATION_PROFILE_BY_REGION_SQL),
     "mutation_timeline": (m.mutation_timeline, m.MUTATION_TIMELINE_SQL),
     "mutation_timeline_lineage": (m.mutation_timeline_lineage, m.MUTATION_TIMELINE_LINEAGE_SQL),
     "mutation_timeline_by_region": (m.mutation_timeline_by_region, m.MUTATION_TIMELINE_BY_REGION_SQL),
