@@ -173,8 +173,14 @@ def late_submissions(spark: SparkSession, tables: str, late_days: int = 90) -> D
     updates = with_dump_date(table(spark, tables, UPDATES))
     firsts = first_seen(all_dumps(spark, tables))
     collected = strict_date(F.col("collection_date"))
-    return (
+    candidates = (
         updates.filter(collected.isNotNull())
+        .select("accession_id", "source_file", "collection_date", "dump_date").distinct()
+    )
+    # Exact repeats are removed before the join; a very frequent accession
+    # left after that is split by adaptive execution's skew-join handling.
+    return (
+        candidates
         .join(firsts, "accession_id")
         .filter(F.col("first_dump_date") >= F.col("dump_date"))
         .select("accession_id", "source_file", "collection_date",

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genosurv.functions import lineage
-from genosurv.operators.filters import filter_time_range, require_globs
+from genosurv.operators.filters import require_globs
 from genosurv.operators.frequency import (
-    OTHER_LABEL, frequency_table, frequent_values, grouped_frequency_table,
+    frequency_table, frequent_values, grouped_frequency_table,
 )
 from genosurv.operators.prevalence import (
     lineage_counts, lineage_share as share, lineage_share_from_counts, other_breakdown, pivot_time_lineage,
@@ -24,7 +24,7 @@ from genosurv.operators.prevalence import (
 )
 from genosurv.plans import sql
 from genosurv.plans.common import enriched_sequences, sequences
-from genosurv.operators.enrichment import with_lineage_labels, with_place_and_time
+from genosurv.operators.enrichment import with_lineage_labels
 from genosurv.session import run_dir
 from genosurv.sources.sinks import read_delimited, write_csv
 

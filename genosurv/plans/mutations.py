@@ -14,7 +14,7 @@ from genosurv.operators.mutations import (
 )
 from genosurv.plans import sql
 from genosurv.operators.filters import filter_lineage
-from genosurv.plans.common import SEQUENCES, enriched_sequences, sequences
+from genosurv.plans.common import SEQUENCES, sequences
 from genosurv.session import table
 from genosurv.sources.metadata import clean_metadata
 from genosurv.operators.enrichment import with_lineage_labels, with_place_and_time

@@ -4,7 +4,6 @@ and report pivots."""
 import datetime
 import gzip
 import io
-import lzma
 import tarfile
 import tempfile
 
