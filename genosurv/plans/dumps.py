@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -36,25 +37,27 @@ def upsert_snapshot(spark: SparkSession, base: DataFrame, updates: DataFrame, st
     """Maintain a stored one-row-per-accession table under ``store``.
 
     The table starts from ``base`` (version 0); then every dump of
-    ``updates`` not yet merged is merged in order of its date, each merge
-    writing a new version folder and then one entry in the merge log
-    (``store/_log``). The log is the commit point: after a stop, the job
-    resumes from the last logged version with the first unmerged dump, and a
-    dump already in the log is never merged again. Returns the current
-    version.
+    ``updates`` not yet merged is merged in order of its date. Each merge
+    writes the next version into a fresh folder and then appends one entry
+    to the merge log (``store/_log``). The log is the commit point: after a
+    stop the job resumes from the last logged version with the first
+    unmerged dump, a folder left by the stopped attempt is never read, and
+    a dump already in the log is never merged again. Nothing is deleted.
+    Returns the current version.
     """
     log_path = f"{store}/_log"
     try:
-        log = [(r["version"], r["source_file"]) for r in spark.read.parquet(log_path).collect()]
+        log = [(r["version"], r["source_file"], r["path"]) for r in spark.read.parquet(log_path).collect()]
     except AnalysisException:
         log = []
     if not log:
-        latest_versions(base).write.mode("overwrite").parquet(f"{store}/v0")
+        first = _version_folder(store, 0)
+        latest_versions(base).write.mode("errorifexists").parquet(first)
         files = [r["source_file"] for r in base.select("source_file").distinct().collect()]
-        _log(spark, log_path, 0, files)
-        log = [(0, f) for f in files]
-    version = max(v for v, _ in log)
-    merged = {f for _, f in log}
+        _log(spark, log_path, 0, files, first)
+        log = [(0, f, first) for f in files]
+    version, _, current = max(log)
+    merged = {f for _, f, _ in log}
     dumps = (
         updates.select("source_file").distinct()
         .withColumn("dump_date", dump_date(F.col("source_file")))
@@ -64,18 +67,22 @@ def upsert_snapshot(spark: SparkSession, base: DataFrame, updates: DataFrame, st
         name = row["source_file"]
         if name in merged:
             continue
-        stored = spark.read.parquet(f"{store}/v{version}")
-        nxt = upsert_dump(stored, updates.filter(F.col("source_file") == name))
-        nxt.write.mode("overwrite").parquet(f"{store}/v{version + 1}")
-        version += 1
-        _log(spark, log_path, version, [name])
+        nxt = _version_folder(store, version + 1)
+        upsert_dump(spark.read.parquet(current), updates.filter(F.col("source_file") == name)) \
+            .write.mode("errorifexists").parquet(nxt)
+        version, current = version + 1, nxt
+        _log(spark, log_path, version, [name], nxt)
         merged.add(name)
-    return spark.read.parquet(f"{store}/v{version}")
+    return spark.read.parquet(current)
 
 
-def _log(spark: SparkSession, path: str, version: int, files: Sequence[str]) -> None:
-    rows = [(version, f) for f in files]
-    spark.createDataFrame(rows, "version int, source_file string").coalesce(1) \
+def _version_folder(store: str, version: int) -> str:
+    return f"{store}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+
+
+def _log(spark: SparkSession, path: str, version: int, files: Sequence[str], folder: str) -> None:
+    rows = [(version, f, folder) for f in files]
+    spark.createDataFrame(rows, "version int, source_file string, path string").coalesce(1) \
         .write.mode("append").parquet(path)
 
 

@@ -30,20 +30,19 @@ log = logging.getLogger(__name__)
 def ingest_metadata_dump(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Type the dump, set aside untypable rows and write both tables.
 
-    ``output`` receives ``typed/`` and ``quarantine/``; a rerun replaces
-    both. Returns the typed table as written.
+    ``output`` receives ``typed/`` and ``quarantine/``; a rerun publishes
+    new versions of both. Returns the typed table as written.
     """
     out = output or run_dir(spark, "ingest_metadata_dump")
     counts = ingest_metadata(table(spark, tables, SEQUENCES), f"{out}/typed", f"{out}/quarantine")
     log.info("metadata ingest: %(read)d rows read, %(kept)d kept, %(quarantined)d quarantined", counts)
-    return spark.read.parquet(f"{out}/typed")
+    return spark.read.parquet(counts["typed"])
 
 
 def quarantine_bad_metadata_rows(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Dump rows that cannot be typed, with the first failing column and its text."""
     out = output or run_dir(spark, "quarantine_bad_metadata_rows")
-    write_parquet(quarantined_metadata(table(spark, tables, SEQUENCES)), out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(write_parquet(quarantined_metadata(table(spark, tables, SEQUENCES)), out))
 
 
 def extract(spark: SparkSession, raw: DataFrame, output: str, locations: Sequence[str] = (),
@@ -64,9 +63,9 @@ def extract(spark: SparkSession, raw: DataFrame, output: str, locations: Sequenc
     columns = list(METADATA_COLUMNS) + (list(ENRICHED_COLUMNS) if enriched else [])
     rows = rows.select(*columns).observe(kept, F.count(F.lit(1)).alias("rows"))
     schema: StructType = rows.schema
-    write_tsv(rows, output, compression)
+    version = write_tsv(rows, output, compression)
     log.info("metadata extract: %d rows read, %d kept", raw.count(), kept.get["rows"])
-    return read_delimited(spark, output, schema)
+    return read_delimited(spark, version, schema)
 
 
 def extract_metadata(spark: SparkSession, tables: str, locations: Sequence[str] = ("Moscow", "Saint Petersburg"),

@@ -74,8 +74,7 @@ def lineage_relabelled_rows(spark: SparkSession, tables: str, cutoff: float = 0.
     df = relabel_lineages(enriched_sequences(spark, tables), cutoff).select(
         "accession_id", "collection_week", "lineage_group", "lineage_prepared")
     path = output or run_dir(spark, "lineage_relabelled_rows")
-    write_csv(df, path)
-    return read_delimited(spark, path, df.schema, sep=",")
+    return read_delimited(spark, write_csv(df, path), df.schema, sep=",")
 
 
 def lineage_frequency(spark: SparkSession, tables: str) -> DataFrame:

@@ -78,8 +78,7 @@ def region_prevalence_matrix(spark: SparkSession, tables: str,
         for m in months
     ])
     path = output or run_dir(spark, "region_prevalence_matrix")
-    write_parquet(matrix, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_parquet(matrix, path))
 
 
 def sequencing_volume(spark: SparkSession, tables: str) -> DataFrame:

@@ -70,9 +70,7 @@ def cleaned_registry(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def _write_registry(spark: SparkSession, df: DataFrame, out: str, source_id: str) -> DataFrame:
-    path = f"{out}/{source_id}.tsv"
-    write_tsv(df, path)
-    return read_delimited(spark, path, TARGET_SCHEMA)
+    return read_delimited(spark, write_tsv(df, f"{out}/{source_id}.tsv"), TARGET_SCHEMA)
 
 
 def _harmonize_one(spark: SparkSession, tables: str, name: str, output: str | None) -> DataFrame:

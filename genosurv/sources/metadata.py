@@ -140,24 +140,31 @@ def clean_metadata(raw: DataFrame) -> DataFrame:
 
 
 def ingest_metadata(raw: DataFrame, typed_path: str, quarantine_path: str,
-                    compression: str = "snappy") -> dict[str, int]:
-    """Write the typed table and its quarantine as Parquet, replacing earlier
-    output, and return the rows read, kept and quarantined.
+                    compression: str = "snappy") -> dict:
+    """Write the typed table and its quarantine as Parquet and return the
+    rows read, kept and quarantined, with the folders written.
 
     Both outputs apply the same deterministic check, so every row lands in
-    exactly one of them. A rerun (also after a stop) overwrites both
-    outputs, so rows are never duplicated.
+    exactly one of them. Each output gets a new version (see
+    ``genosurv.sources.versions``): a rerun, also after a stop, replaces
+    what readers see, so rows are never duplicated and nothing is deleted.
     """
+    from genosurv.sources.versions import write_version
+
     checked = check_metadata(null_missing_tokens(raw))
     typed = cast_metadata(checked.filter(F.col("bad_column").isNull())).select(*METADATA_COLUMNS)
     bad = checked.filter(F.col("bad_column").isNotNull()).select(
         "accession_id", "source_file", "bad_column", "bad_value")
-    typed.write.mode("overwrite").option("compression", compression).parquet(typed_path)
-    bad.write.mode("overwrite").option("compression", compression).parquet(quarantine_path)
+    def write(frame: DataFrame, folder: str) -> None:
+        frame.write.mode("errorifexists").option("compression", compression).parquet(folder)
+
+    typed_version = write_version(typed, typed_path, write)
+    bad_version = write_version(bad, quarantine_path, write)
     spark = raw.sparkSession
-    kept = spark.read.parquet(typed_path).count()
-    quarantined = spark.read.parquet(quarantine_path).count()
-    return {"read": kept + quarantined, "kept": kept, "quarantined": quarantined}
+    kept = spark.read.parquet(typed_version).count()
+    quarantined = spark.read.parquet(bad_version).count()
+    return {"read": kept + quarantined, "kept": kept, "quarantined": quarantined,
+            "typed": typed_version, "quarantine": bad_version}
 
 
 def scan_metadata(spark: SparkSession, paths: str | Sequence[str], member: str = "metadata.tsv") -> DataFrame:

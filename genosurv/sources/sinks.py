@@ -3,6 +3,10 @@
 Text outputs are folders of part files written in parallel by the tasks;
 row order is not kept. NULL is written as an empty field and an empty
 string as ``""``, so both survive a round trip.
+
+Each write makes a new version of the output folder (see
+``genosurv.sources.versions``) and returns the version's folder; a rerun
+replaces what readers see without deleting earlier files.
 """
 
 from __future__ import annotations
@@ -10,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from genosurv.sources.versions import current_version, write_version
+
 _TEXT_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -25,22 +31,25 @@ _TEXT_OPTIONS = {
 _NULL_MARKER = "\u0001"
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "\t", compression: str | None = None) -> None:
-    """Write headed delimited text, replacing earlier output at ``path``."""
-    w = df.write.mode("overwrite").options(**_TEXT_OPTIONS).option("sep", sep)
-    if compression:
-        w = w.option("compression", compression)
-    w.csv(path)
+def write_delimited(df: DataFrame, output: str, sep: str = "\t", compression: str | None = None) -> str:
+    """Write headed delimited text as the new version of ``output``; return its folder."""
+    def write(frame: DataFrame, folder: str) -> None:
+        w = frame.write.mode("errorifexists").options(**_TEXT_OPTIONS).option("sep", sep)
+        if compression:
+            w = w.option("compression", compression)
+        w.csv(folder)
+
+    return write_version(df, output, write)
 
 
-def write_tsv(df: DataFrame, path: str, compression: str | None = None) -> None:
+def write_tsv(df: DataFrame, output: str, compression: str | None = None) -> str:
     """Tab-separated output with a header; ``compression='gzip'`` is optional."""
-    write_delimited(df, path, "\t", compression)
+    return write_delimited(df, output, "\t", compression)
 
 
-def write_csv(df: DataFrame, path: str, compression: str | None = None) -> None:
+def write_csv(df: DataFrame, output: str, compression: str | None = None) -> str:
     """Comma-separated output with a header."""
-    write_delimited(df, path, ",", compression)
+    return write_delimited(df, output, ",", compression)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = "\t") -> DataFrame:
@@ -59,6 +68,16 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     )
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Parquet output, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+def write_parquet(df: DataFrame, output: str) -> str:
+    """Parquet output as the new version of ``output``; return its folder."""
+    return write_version(df, output, lambda frame, folder: frame.write.mode("errorifexists").parquet(folder))
+
+
+def read_current(spark: SparkSession, output: str, schema: StructType | None = None, sep: str | None = None) -> DataFrame:
+    """The current version of an output: Parquet, or delimited text when ``sep`` is given."""
+    version = current_version(spark, output)
+    if version is None:
+        raise FileNotFoundError(f"{output} has no published version")
+    if sep is None:
+        return spark.read.parquet(version)
+    return read_delimited(spark, version, schema, sep)

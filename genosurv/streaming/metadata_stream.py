@@ -15,6 +15,7 @@ bucket, and nothing is dropped for lateness.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,28 +78,51 @@ def start_metadata_ingest(stream: DataFrame, typed_path: str, quarantine_path: s
             good = cast_metadata(checked.filter(F.col("bad_column").isNull())).select(*METADATA_COLUMNS)
             bad = checked.filter(F.col("bad_column").isNotNull()).select(
                 "accession_id", "source_file", "bad_column", "bad_value")
-            good.write.mode("overwrite").parquet(f"{typed_path}/{BATCH_COLUMN}={batch_id}")
-            bad.write.mode("overwrite").parquet(f"{quarantine_path}/{BATCH_COLUMN}={batch_id}")
+            typed_folder, bad_folder = _batch_folder(typed_path, batch_id), _batch_folder(quarantine_path, batch_id)
+            good.write.mode("errorifexists").parquet(typed_folder)
+            bad.write.mode("errorifexists").parquet(bad_folder)
+            _log_batch(batch.sparkSession, typed_path, batch_id, typed_folder, bad_folder)
         finally:
             checked.unpersist()
 
     return _run(stream, handle, checkpoint, available_now, "metadata_ingest")
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All batch folders written under ``path`` (empty before the first batch)."""
-    full = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType())])
+def _batch_folder(out: str, batch_id: int) -> str:
+    return f"{out}/{BATCH_COLUMN}={batch_id:010d}-{uuid.uuid4().hex[:8]}"
+
+
+def _log_batch(spark: SparkSession, out: str, batch_id: int, folder: str, second: str | None = None) -> None:
+    spark.createDataFrame([(batch_id, folder, second)], "batch_id long, folder string, second string") \
+        .coalesce(1).write.mode("append").parquet(f"{out}/_batches")
+
+
+def _logged(spark: SparkSession, out: str) -> list[tuple[str, str | None]]:
+    """One logged (folder, second folder) per batch id; bounded by the number of batches."""
     try:
-        return spark.read.schema(full).parquet(path).drop(BATCH_COLUMN)
+        log = spark.read.parquet(f"{out}/_batches")
     except AnalysisException:
+        return []
+    chosen = log.groupBy("batch_id").agg(F.min(F.struct("folder", "second")).alias("c")).collect()
+    return [(r["c"]["folder"], r["c"]["second"]) for r in chosen]
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType, second: bool = False) -> DataFrame:
+    """Rows of every logged batch under ``path`` (empty before the first
+    batch); ``second`` reads the companion output logged with it."""
+    folders = [s if second else f for f, s in _logged(spark, path)]
+    if not folders:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def start_partial_counts(stream: DataFrame, partial: Callable[[DataFrame], DataFrame], out: str,
                          checkpoint: str, name: str, available_now: bool = True) -> StreamingQuery:
     """Write ``partial(batch)`` of every micro-batch to its own folder."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        partial(batch).write.mode("overwrite").parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
+        folder = _batch_folder(out, batch_id)
+        partial(batch).write.mode("errorifexists").parquet(folder)
+        _log_batch(batch.sparkSession, out, batch_id, folder)
 
     return _run(stream, handle, checkpoint, available_now, name)
 
@@ -161,6 +185,11 @@ def ingest_stream(spark: SparkSession, landing: str, work: str,
     return read_batches(spark, f"{work}/typed", TYPED_SCHEMA)
 
 
+def ingested_quarantine(spark: SparkSession, work: str) -> DataFrame:
+    """Quarantined rows of ``ingest_stream`` so far."""
+    return read_batches(spark, f"{work}/typed", QUARANTINE_SCHEMA, second=True)
+
+
 def _counts_stream(spark: SparkSession, landing: str, work: str, partial, name: str,
                    max_files_per_trigger: int | None) -> None:
     stream = read_dump_stream(spark, landing, max_files_per_trigger)

@@ -10,7 +10,7 @@ from fixtures import fx1_frame
 from genosurv.plans.dumps import upsert_snapshot
 from genosurv.operators.dumps import latest_versions
 from genosurv.sources.metadata import METADATA_COLUMNS, ingest_metadata, scan_delimited, snake_case
-from genosurv.sources.sinks import read_delimited, write_csv, write_tsv
+from genosurv.sources.sinks import read_current, read_delimited, write_csv, write_parquet, write_tsv
 
 HEADERS = ["Accession ID", "Virus name", "Location", "Collection date", "Pango lineage", "Is complete?",
            "Sequence length", "N-Content", "Extra column"]
@@ -52,13 +52,21 @@ def test_tsv_round_trip_keeps_nulls_empties_and_controls(spark):
     out = tempfile.mkdtemp(prefix="sink-") + "/t"
     rows = [("a\tb", "", None, "line\nbreak", ' "q" ', "x")]
     df = spark.createDataFrame(rows, "c1 string, c2 string, c3 string, c4 string, c5 string, c6 string")
-    write_tsv(df, out, compression="gzip")
-    assert any(n.endswith(".gz") for n in os.listdir(out))
-    back = read_delimited(spark, out, df.schema)
+    version = write_tsv(df, out, compression="gzip")
+    assert any(n.endswith(".gz") for n in os.listdir(version))
+    back = read_delimited(spark, version, df.schema)
     assert [tuple(r) for r in back.collect()] == rows
     out2 = tempfile.mkdtemp(prefix="sink-") + "/c"
     write_csv(df, out2)
-    assert [tuple(r) for r in read_delimited(spark, out2, df.schema, sep=",").collect()] == rows
+    assert [tuple(r) for r in read_current(spark, out2, df.schema, sep=",").collect()] == rows
+
+
+def test_rewrite_publishes_a_new_version_and_keeps_the_old(spark):
+    out = tempfile.mkdtemp(prefix="sink-") + "/p"
+    first = write_parquet(spark.createDataFrame([(1,)], "x int"), out)
+    second = write_parquet(spark.createDataFrame([(2,)], "x int"), out)
+    assert first != second and os.path.isdir(first)
+    assert [r.x for r in read_current(spark, out).collect()] == [2]
 
 
 def test_ingest_splits_rows_exactly(spark):
@@ -68,8 +76,10 @@ def test_ingest_splits_rows_exactly(spark):
     folder = tempfile.mkdtemp(prefix="ingest-")
     first = ingest_metadata(raw, f"{folder}/typed", f"{folder}/bad")
     again = ingest_metadata(raw, f"{folder}/typed", f"{folder}/bad")
-    assert first == again == {"read": 13, "kept": 10, "quarantined": 3}
-    q = spark.read.parquet(f"{folder}/bad").collect()
+    assert {k: again[k] for k in ("read", "kept", "quarantined")} == {"read": 13, "kept": 10, "quarantined": 3}
+    assert {k: first[k] for k in ("read", "kept", "quarantined")} == {"read": 13, "kept": 10, "quarantined": 3}
+    assert first["typed"] != again["typed"]
+    q = spark.read.parquet(again["quarantine"]).collect()
     assert {r["bad_column"] for r in q} == {"sequence_length"} and {r["bad_value"] for r in q} == {"29,871"}
 
 

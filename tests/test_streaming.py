@@ -39,7 +39,7 @@ def test_ingest_resumes_without_loss_or_duplicates(spark):
     again = ms.ingest_stream(spark, landing, work, max_files_per_trigger=1)
     expected = _rows(typed_metadata(everything.drop("_f")))
     assert _rows(typed) == expected and _rows(again) == expected
-    bad = ms.read_batches(spark, f"{work}/quarantine", ms.QUARANTINE_SCHEMA)
+    bad = ms.ingested_quarantine(spark, work)
     assert bad.count() == 1
 
 
