@@ -33,6 +33,7 @@ def test_scheme_from_config_cleans_golden_rows(spark):
     schema = ("Last string, First string, Town string, Street string, "
               "Age struct<text string, number double, stamp timestamp_ntz>, "
               "Sampled struct<text string, number double, stamp timestamp_ntz>")
+    # invented registry rows with stray spaces and spreadsheet-typed cells
     rows = [
         (" Alpha", "One  Two", "Northtown", "Main St", (None, None, datetime.datetime(1900, 2, 14)),
          (None, 44562.0, None)),

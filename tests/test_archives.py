@@ -9,6 +9,7 @@ import pytest
 
 from genosurv.sources.archives import archive_paths, scan_archives
 
+# invented dump rows
 HEADER = "Accession ID\tVirus name\tPango lineage\tUnknown"
 ROWS = ["S1\thCoV-19/Russia/SPE-IRC-1/2022\tBA.1\tx", 'S2\t"a ""b"""\tNA\t']
 

@@ -29,6 +29,7 @@ def _write(path, lines, opener=open):
 
 def test_scan_plain_gzip_and_reordered(spark):
     folder = tempfile.mkdtemp(prefix="scan-")
+    # invented dump rows, one with a doubled quote and missing-value tokens
     rows = [
         ["S1", "hCoV-19/Russia/SPE-IRC-1/2022", "Europe / Russia / Saint Petersburg", "2022-01-01", "BA.1",
          "True", "29871", "0.01", "x"],
