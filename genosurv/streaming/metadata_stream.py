@@ -97,25 +97,40 @@ def _log_batch(spark: SparkSession, out: str, batch_id: int, folder: str, second
         .coalesce(1).write.mode("append").parquet(f"{out}/_batches")
 
 
-def _logged(spark: SparkSession, out: str) -> list[tuple[str, str | None]]:
-    """One logged (folder, second folder) per batch id; bounded by the number of batches."""
+def _logged(spark: SparkSession, out: str, after: int = -1) -> list[tuple[int, str, str | None]]:
+    """One logged (batch id, folder, second folder) per batch id above
+    ``after``; bounded by the number of batches."""
     try:
         log = spark.read.parquet(f"{out}/_batches")
     except AnalysisException:
         return []
-    chosen = log.groupBy("batch_id").agg(F.min(F.struct("folder", "second")).alias("c")).collect()
-    return [(r["c"]["folder"], r["c"]["second"]) for r in chosen]
-
-
-def read_batches(spark: SparkSession, path: str, schema: StructType, second: bool = False) -> DataFrame:
-    """Rows of every logged batch under ``path`` (empty before the first
-    batch); ``second`` reads the companion output logged with it."""
-    folders = [s if second else f for f, s in _logged(spark, path)]
+    chosen = (
+        log.filter(F.col("batch_id") > after)
+        .groupBy("batch_id").agg(F.min(F.struct("folder", "second")).alias("c")).collect()
+    )
+    return sorted((r["batch_id"], r["c"]["folder"], r["c"]["second"]) for r in chosen)
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType, second: bool = False,
+                 after: int = -1) -> DataFrame:
+    """Rows of every logged batch under ``path`` with an id above ``after``
+    (empty before the first batch); ``second`` reads the companion output
+    logged with it."""
+    folders = [s if second else f for _, f, s in _logged(spark, path, after)]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
 
 
+def _latest_compaction(spark: SparkSession, out: str) -> tuple[int, str | None]:
+    try:
+        log = spark.read.parquet(f"{out}/_compactions")
+    except AnalysisException:
+        return -1, None
+    row = log.orderBy(F.desc("upto"), F.asc("folder")).first()
+    return (row["upto"], row["folder"]) if row else (-1, None)
+
+
 def start_partial_counts(stream: DataFrame, partial: Callable[[DataFrame], DataFrame], out: str,
                          checkpoint: str, name: str, available_now: bool = True) -> StreamingQuery:
     """Write ``partial(batch)`` of every micro-batch to its own folder."""
@@ -127,13 +142,40 @@ def start_partial_counts(stream: DataFrame, partial: Callable[[DataFrame], DataF
     return _run(stream, handle, checkpoint, available_now, name)
 
 
+def _all_partials(spark: SparkSession, out: str, schema: StructType) -> tuple[DataFrame, int]:
+    upto, folder = _latest_compaction(spark, out)
+    parts = read_batches(spark, out, schema, after=upto)
+    if folder:
+        parts = spark.read.schema(schema).parquet(folder).unionByName(parts)
+    logged = _logged(spark, out, upto)
+    return parts, (logged[-1][0] if logged else upto)
+
+
 def summed(spark: SparkSession, out: str, schema: StructType, keys: Sequence[str],
            measures: Sequence[str]) -> DataFrame:
-    """Sum partial counts of all batches per key."""
-    parts = read_batches(spark, out, schema)
+    """Sum partial counts per key: the latest compaction plus the batches after it."""
+    parts, _ = _all_partials(spark, out, schema)
     return parts.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
 
 
+def compact(spark: SparkSession, out: str, schema: StructType, keys: Sequence[str],
+            measures: Sequence[str]) -> str | None:
+    """Fold the logged batches into one summed folder and log it as the
+    compaction up to the last batch id. Safe while the stream runs: later
+    batches are read beside it, and nothing is deleted. Returns the folder,
+    or None when there is nothing new."""
+    previous, _ = _latest_compaction(spark, out)
+    parts, upto = _all_partials(spark, out, schema)
+    if upto <= previous:
+        return None
+    folder = f"{out}/compacted-{upto:010d}-{uuid.uuid4().hex[:8]}"
+    parts.groupBy(*keys).agg(*[F.sum(m).cast(schema[m].dataType).alias(m) for m in measures]) \
+        .select(*schema.names).write.mode("errorifexists").parquet(folder)
+    spark.createDataFrame([(upto, folder)], "upto long, folder string").coalesce(1) \
+        .write.mode("append").parquet(f"{out}/_compactions")
+    return folder
+
+
 def volume_partial(batch: DataFrame) -> DataFrame:
     """Sequences and own-lab sequences per (region, collection_month) of a batch."""
     df = enrich(clean_metadata(batch)).filter(F.col("region").isNotNull() & F.col("collection_month").isNotNull())
@@ -158,6 +200,18 @@ def lineage_partial(step: str = "week") -> Callable[[DataFrame], DataFrame]:
     return lambda batch: lineage_counts(enrich(clean_metadata(batch)), step)
 
 
+# Partial-count layouts of the running reports: schema, keys and summed measures.
+VOLUME_PARTS = (VOLUME_SCHEMA, ["region", "collection_month"], ["sequences", "own_lab_sequences"])
+PREVALENCE_PARTS = (PREVALENCE_SCHEMA, ["region", "bucket"], ["volume", "count"])
+LINEAGE_PARTS = (LINEAGE_SCHEMA, ["bucket", "lineage_group"], ["count"])
+
+
+def compact_stream(spark: SparkSession, work: str, parts=VOLUME_PARTS) -> str | None:
+    """Compact the partial counts of a running report kept under ``work``."""
+    schema, keys, measures = parts
+    return compact(spark, f"{work}/partials", schema, keys, measures)
+
+
 def current_volume(spark: SparkSession, out: str) -> DataFrame:
     """Sequencing volume over all batches so far."""
     return summed(spark, out, VOLUME_SCHEMA, ["region", "collection_month"], ["sequences", "own_lab_sequences"])

@@ -64,3 +64,19 @@ def test_running_counts_equal_batch_reports(spark):
         .groupBy("region", "collection_month").agg(F.count("accession_id").alias("sequences"),
                                                     F.count(F.when(F.col("own_lab"), 1)).alias("own"))
     assert _rows(got_vol) == _rows(expected)
+
+
+def test_compaction_keeps_running_counts_exact(spark):
+    everything, parts = _arrivals(spark)
+    everything = everything.drop("_f")
+    landing, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="vol-")
+    _land(parts, landing, [0, 1])
+    ms.prevalence_stream(spark, landing, work, ["BA.1*"], "week", 1)
+    assert ms.compact_stream(spark, work, ms.PREVALENCE_PARTS) is not None
+    assert ms.compact_stream(spark, work, ms.PREVALENCE_PARTS) is None
+    _land(parts, landing, [2, 3])
+    got = ms.prevalence_stream(spark, landing, work, ["BA.1*"], "week", 1)
+    expected = region_prevalence(enrich(clean_metadata(everything)), ["BA.1*"], "week")
+    assert _rows(got) == _rows(expected)
+    ms.compact_stream(spark, work, ms.PREVALENCE_PARTS)
+    assert _rows(ms.current_prevalence(spark, f"{work}/partials")) == _rows(expected)
