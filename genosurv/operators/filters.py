@@ -59,6 +59,15 @@ def filter_time_range(df: DataFrame, step: str = "week", start: str | None = Non
     return df
 
 
+def project_columns(df: DataFrame, columns: Sequence[str] = (), drop: Sequence[str] = ()) -> DataFrame:
+    """Keep the named columns (all when none are named) and drop helper columns.
+
+    Selecting early lets Spark read only those columns from the scan.
+    """
+    out = df.select(*columns) if columns else df
+    return out.drop(*drop) if drop else out
+
+
 def filter_own_lab(df: DataFrame) -> DataFrame:
     """Rows produced by the institute's own laboratory."""
     return df.filter(F.col("own_lab"))

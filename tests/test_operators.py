@@ -67,3 +67,10 @@ def test_results_do_not_depend_on_partitioning(fx1):
 def test_shares_sum_to_one(fx1):
     sums = lineage_share(fx1, 0.01, "week").groupBy("bucket").agg(F.sum("share").alias("s")).collect()
     assert all(abs(r["s"] - 1) < 1e-9 for r in sums)
+
+
+def test_project_columns(fx1):
+    from genosurv.operators.filters import project_columns
+
+    out = project_columns(fx1, ["accession_id", "region", "own_lab"], drop=["own_lab"])
+    assert out.columns == ["accession_id", "region"]
