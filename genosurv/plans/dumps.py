@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from genosurv.operators.enrichment import enrich, with_place_and_time
 from genosurv.operators.prevalence import region_prevalence as prevalence
 from genosurv.plans import sql
 from genosurv.plans.common import SEQUENCES, UPDATES, sequences
-from genosurv.session import run_dir, table
+from genosurv.session import exists, run_dir, table
 from genosurv.sources.metadata import METADATA_COLUMNS, clean_metadata
 
 COMPARED_COLUMNS = tuple(c for c in METADATA_COLUMNS if c not in ("accession_id", "source_file"))
@@ -46,10 +45,8 @@ def upsert_snapshot(spark: SparkSession, base: DataFrame, updates: DataFrame, st
     Returns the current version.
     """
     log_path = f"{store}/_log"
-    try:
-        log = [(r["version"], r["source_file"], r["path"]) for r in spark.read.parquet(log_path).collect()]
-    except AnalysisException:
-        log = []
+    log = ([(r["version"], r["source_file"], r["path"]) for r in spark.read.parquet(log_path).collect()]
+           if exists(spark, log_path) else [])
     if not log:
         first = _version_folder(store, 0)
         latest_versions(base).write.mode("errorifexists").parquet(first)

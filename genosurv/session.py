@@ -20,6 +20,13 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever filesystem the path names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     return f"{shared_dir(spark)}/genosurv/{job}/{uuid.uuid4().hex}"

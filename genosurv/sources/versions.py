@@ -12,9 +12,10 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from genosurv.session import exists
+
 LOG = "_versions"
 
 
@@ -33,10 +34,10 @@ def publish(spark: SparkSession, output: str, version: str, **info: str) -> None
 
 def current_version(spark: SparkSession, output: str) -> str | None:
     """Folder of the latest published version of ``output``, or None."""
-    try:
-        log = spark.read.parquet(f"{output.rstrip('/')}/{LOG}")
-    except AnalysisException:
+    path = f"{output.rstrip('/')}/{LOG}"
+    if not exists(spark, path):
         return None
+    log = spark.read.parquet(path)
     latest = log.orderBy(log["published"].desc(), log["version"].desc()).select("version").first()
     return latest["version"] if latest else None
 

@@ -21,12 +21,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 from pyspark.sql.types import (
     BooleanType, FloatType, LongType, StringType, StructField, StructType,
 )
 
 from genosurv.operators.enrichment import enrich
+from genosurv.session import exists
 from genosurv.operators.frequency import OTHER_LABEL
 from genosurv.operators.prevalence import (
     lineage_counts, lineage_share_from_counts, prevalence_cells, prevalence_counts,
@@ -100,10 +100,9 @@ def _log_batch(spark: SparkSession, out: str, batch_id: int, folder: str, second
 def _logged(spark: SparkSession, out: str, after: int = -1) -> list[tuple[int, str, str | None]]:
     """One logged (batch id, folder, second folder) per batch id above
     ``after``; bounded by the number of batches."""
-    try:
-        log = spark.read.parquet(f"{out}/_batches")
-    except AnalysisException:
+    if not exists(spark, f"{out}/_batches"):
         return []
+    log = spark.read.parquet(f"{out}/_batches")
     chosen = (
         log.filter(F.col("batch_id") > after)
         .groupBy("batch_id").agg(F.min(F.struct("folder", "second")).alias("c")).collect()
@@ -123,10 +122,9 @@ def read_batches(spark: SparkSession, path: str, schema: StructType, second: boo
 
 
 def _latest_compaction(spark: SparkSession, out: str) -> tuple[int, str | None]:
-    try:
-        log = spark.read.parquet(f"{out}/_compactions")
-    except AnalysisException:
+    if not exists(spark, f"{out}/_compactions"):
         return -1, None
+    log = spark.read.parquet(f"{out}/_compactions")
     row = log.orderBy(F.desc("upto"), F.asc("folder")).first()
     return (row["upto"], row["folder"]) if row else (-1, None)
 
