@@ -46,10 +46,16 @@ def profile(df: DataFrame, by: Sequence[str], gene: str = "Spike") -> DataFrame:
     """Per (by..., pos, seq): token ``count`` and ``proportion`` of the rows of
     the ``by`` group (rows without tokens included)."""
     by = list(by)
-    n = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    counts = explode_mutations(df, by, gene).groupBy(*by, "pos", "seq").agg(F.count(F.lit(1)).alias("count"))
+    # posexplode_outer keeps one row for a sequence without tokens, and the
+    # first row of each sequence (index 0 or NULL) marks it once, so group
+    # sizes and token counts come from the same single explode.
+    exploded = df.select(*by, F.posexplode_outer(parsed_tokens(F.col("aa_substitutions"), gene)).alias("_i", "_t"))
+    first = F.coalesce(F.col("_i"), F.lit(0)) == 0
+    counts = exploded.groupBy(*by, F.col("_t.pos").alias("pos"), F.col("_t.seq").alias("seq")).agg(
+        F.count("_t").alias("count"), F.count(F.when(first, F.lit(1))).alias("_rows"))
     return (
-        counts.join(n, on=by)
+        counts.withColumn("_n", F.sum("_rows").over(Window.partitionBy(*by)))
+        .filter(F.col("count") > 0)
         .select(*by, "pos", "seq", "count", (F.col("count") / F.col("_n")).alias("proportion"))
     )
 
@@ -64,12 +70,16 @@ def defining_mutations(df: DataFrame, by: str, threshold: float = 0.9, gene: str
     """Per group, the positions and residues present in at least ``threshold``
     of its sequences (a sequence counts once per position and residue)."""
     df = df.filter(F.col(by).isNotNull())
-    n = df.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
     pairs = F.array_distinct(F.transform(parsed_tokens(F.col("aa_substitutions"), gene),
                                          lambda t: F.struct(t["pos"].alias("pos"), t["seq"].alias("seq"))))
-    seqs = df.select(by, F.inline(pairs)).groupBy(by, "pos", "seq").agg(F.count(F.lit(1)).alias("sequences"))
+    # as in ``profile``: one explode gives both group sizes and pair counts
+    exploded = df.select(by, F.posexplode_outer(pairs).alias("_i", "_p"))
+    first = F.coalesce(F.col("_i"), F.lit(0)) == 0
+    seqs = exploded.groupBy(by, F.col("_p.pos").alias("pos"), F.col("_p.seq").alias("seq")).agg(
+        F.count("_p").alias("sequences"), F.count(F.when(first, F.lit(1))).alias("_rows"))
     return (
-        seqs.join(n, on=by)
+        seqs.withColumn("_n", F.sum("_rows").over(Window.partitionBy(by)))
+        .filter(F.col("sequences") > 0)
         .withColumn("proportion", F.col("sequences") / F.col("_n"))
         .filter(F.col("proportion") >= F.lit(threshold))
         .select(by, "pos", "seq", "sequences", "proportion")
