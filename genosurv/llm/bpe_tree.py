@@ -70,7 +70,10 @@ class TreeCodec:
         return self.decode(ids[: len(ids) // 2]) + self.decode(ids[len(ids) // 2 :])
 
 
-codec = lru_cache(maxsize=2)(TreeCodec)
+@lru_cache(maxsize=2)
+def codec(ranks: bytes) -> TreeCodec:
+    """One codec for all tasks of a worker."""
+    return TreeCodec(ranks)
 
 
 def read_ranks(path: str | None = None) -> bytes:

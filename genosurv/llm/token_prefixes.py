@@ -102,7 +102,10 @@ def _within(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return (total[1:] - np.repeat(total[ends[:-1]], np.diff(ends))).astype(np.int32)
 
 
-counter = lru_cache(maxsize=2)(PrefixCounter)
+@lru_cache(maxsize=2)
+def counter(spec: str) -> PrefixCounter:
+    """One counter for all tasks of a worker."""
+    return PrefixCounter(spec)
 
 
 def read_tokenizer(path: str | None = None) -> str:
