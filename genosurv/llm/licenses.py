@@ -39,7 +39,7 @@ STATEMENTS = (
 #: Words that may be added or left out between neighbouring diagonals.
 GAP = 2
 #: Share of a statement's word pairs that a span needs.
-COVERAGE = 0.8
+COVERAGE = 0.9
 
 
 def statement_grams() -> list[tuple[int, int, int]]:
