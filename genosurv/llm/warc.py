@@ -152,7 +152,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
         into, root = fs.FileSystem.from_uri(folder)
         into.create_dir(root)
         name = f"{TaskContext.get().taskAttemptId()}-{source.rpartition('/')[2]}"
-        with store.open_input_stream(source, compression=None) as old, into.open_output_stream(f"{root}/{name}") as new:
+        with store.open_input_stream(source, compression=None) as old, into.open_output_stream(f"{root}/{name}", compression=None) as new:
             index = normalise(old, new)
         with into.open_output_stream(f"{root}/{name}.index", compression=None) as new:
             new.write("".join(f"{at} {size} {key}\n" for at, size, key in index).encode())
