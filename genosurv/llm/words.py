@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 
 #: Bytes of text handled at a time; a single longer text is handled on its own.
 SLICE_BYTES = 1 << 20
+#: Texts handled at a time, at most.
+SLICE_ROWS = 4096
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 0xD1B54A32D192ED03
 
@@ -136,7 +138,7 @@ def slices(batch: pa.RecordBatch, column: int, most: int = SLICE_BYTES) -> Itera
     _, offsets = text_bytes(batch.column(column))
     at = 0
     while at < batch.num_rows:
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
+        to = max(at + 1, min(at + SLICE_ROWS, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1))
         yield batch.slice(at, to - at)
         at = to
 
