@@ -83,6 +83,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFram
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Words of each document inside benchmark windows, and the items they belong to."""
     places, found = benchmark_hits(documents, benchmark)
+    found = stored(found, "windows")
     end = F.col("start") + F.col("length")
     before = Window.partitionBy("row").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.greatest(F.lit(0), end - F.greatest("start", F.coalesce(F.max(end).over(before), F.lit(0))))
@@ -96,6 +97,13 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Drop the documents in which a benchmark window occurs."""
+    places, found = benchmark_hits(documents, benchmark)
+    hit = places.join(found.select("row").distinct(), "row", "left_semi").select(F.col("doc_id").alias("hit"))
+    return documents.join(sized(hit), F.col("doc_id").eqNullSafe(F.col("hit")), "left_anti")
+
+
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The benchmark words of every document."""
     return contamination(table(spark, tables, "documents"), table(spark, tables, "benchmark"))

@@ -40,6 +40,8 @@ SAME = 75
 FREQUENT = 2000
 #: Shingles up to which a set's frequent ones are indexed in pairs.
 PAIRED = 64
+#: Prefixes are extended by one shingle for so many that they have, and by one at least.
+EXTENDED = 8
 #: Classes up to which a list of them is sent to every executor; a longer one is joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 #: Shingles that a task counts at a time.
@@ -100,12 +102,12 @@ def prefix_keys(tokens: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """Index entries of one set; ``rank`` is 0 for rare shingles and orders frequent ones."""
     n = len(tokens)
     length = n - (SAME * n + 99) // 100 + 1
-    rare = tokens[rank == 0][: length + 1]
-    left = length + 1 - len(rare)
-    if left <= 0 or len(rare) == n:
-        return rare[:length]
-    often = tokens[rank > 0][np.argsort(rank[rank > 0])][:left]
-    single = often[: max(0, length - len(rare))] if n > PAIRED else often[:0]
+    length += max(1, length // EXTENDED)
+    rare = tokens[rank == 0][:length]
+    if len(rare) in (length, n):
+        return rare
+    often = tokens[rank > 0][np.argsort(rank[rank > 0])][: length - len(rare)]
+    single = often if n > PAIRED else often[:0]
     if SAME * n > 100 * PAIRED:
         return np.concatenate([rare, single])
     i, j = np.triu_indices(len(often), 1)
@@ -159,6 +161,12 @@ def sized(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def shared_entries(n: Column) -> Column:
+    """Index entries that a set of ``n`` shingles shares with any larger set that it links with, at least."""
+    length = n - F.ceil(SAME * n / 100) + 1
+    return F.when(n <= PAIRED, 1).otherwise(1 + F.greatest(F.lit(1), F.floor(length / EXTENDED)))
+
+
 def possible(a: str, b: str) -> Column:
     """Whether sizes and bitmaps leave room for a link: sets differ in at least as many shingles as their bitmaps in bits."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
@@ -166,6 +174,13 @@ def possible(a: str, b: str) -> Column:
     return (100 * F.least(n, m) >= SAME * F.greatest(n, m)) & (apart * (100 + SAME) <= (100 - SAME) * (n + m))
 
 
+def promising(shared: DataFrame, facts: DataFrame) -> DataFrame:
+    """Pairs with a row for each entry that they share, if these are enough and sizes and bitmaps allow a link."""
+    counted = shared.groupBy("a", "b").agg(F.count("*").alias("shared"))
+    both = counted.join(sized(facts).alias("x"), F.col("a") == F.col("x.class")).join(sized(facts).alias("y"), F.col("b") == F.col("y.class"))
+    return both.where((F.col("shared") >= shared_entries(F.least("x.n", "y.n"))) & possible("x", "y")).select("a", "b")
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a`` and ``b`` whose sets link, by exact counts."""
     one, two = (sets.select(F.col("class").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
@@ -199,14 +214,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     index = classes.select("class", F.explode("entries").alias("entry"))
     index = index.withColumn("low", F.min("class").over(entry)).withColumn("high", F.max("class").over(entry))
     index = stored(index.where("low < high"), "index")
-    facts = stored(classes.drop("entries").join(index.select("class").distinct(), "class", "left_semi"), "classes")
+    enough = index.groupBy("class").agg(F.count("*").alias("entries")).join(sized(classes.drop("entries")), "class")
+    facts = stored(enough.where(F.col("entries") >= shared_entries(F.ceil(SAME * F.col("n") / 100))).drop("entries"), "classes")
     sets = class_shingles(documents, facts)
+    index = stored(index.join(sized(facts.select("class")), "class", "left_semi"), "index")
 
-    first = index.select(F.explode(F.array(F.struct("class", F.col("low").alias("other")), F.struct("class", F.col("high").alias("other")))).alias("p"))
-    first = first.select(F.least("p.class", "p.other").alias("a"), F.greatest("p.class", "p.other").alias("b")).where("a < b").distinct()
-    x, y = facts.alias("x"), facts.alias("y")
-    first = first.join(sized(x), F.col("a") == F.col("x.class")).join(sized(y), F.col("b") == F.col("y.class")).where(possible("x", "y"))
-    links = stored(verified(first.select("a", "b"), sets), "pairs")
+    first = index.where("class <> low").select("class", F.explode(F.array("low", "high")).alias("other"))
+    first = first.where("class <> other").select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b"))
+    links = stored(verified(promising(first, facts), sets), "pairs")
 
     roots = components(links)
     known = facts.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
@@ -215,8 +230,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     lows = lows.select("entry", F.coalesce("low_root", "low").alias("low_root"))
     stray = placed.join(lows, "entry").where("root <> low_root").drop("low_root")
     apart = (F.col("x.entry") == F.col("y.entry")) & (F.col("x.root") != F.col("y.root")) & possible("x", "y")
-    more = stray.alias("x").join(placed.alias("y"), apart).select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
-    roots = components(links.union(verified(more, sets)))
+    more = stray.alias("x").join(placed.alias("y"), apart).select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"), F.col("x.entry").alias("entry"))
+    roots = components(links.union(verified(promising(more.distinct(), facts), sets)))
 
     member = rows.select("row", "doc_id", "n", "k1", "k2").join(owners, ["k1", "k2"], "left")
     member = member.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.when(F.col("n") > 0, F.coalesce("root", "class")).otherwise(F.col("row")))
@@ -224,6 +239,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     return member.join(smallest, "root").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
 
 
+def without_copies(documents: DataFrame) -> DataFrame:
+    """Keep the document with the smallest id of each group of near duplicates."""
+    copies = near_duplicates(documents).where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("copy"))
+    return documents.join(sized(copies), F.col("doc_id") == F.col("copy"), "left_anti")
+
+
 def linked_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return near_duplicates(table(spark, tables, "documents"))

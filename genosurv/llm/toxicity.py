@@ -149,18 +149,25 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = FIT_ROWS)
     return fit(lists.flatten().to_numpy(), lists.value_lengths().to_numpy(), found["toxic"].to_numpy())
 
 
-def score_toxicity(documents: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """``doc_id`` and ``score`` of every document."""
+def score_toxicity(documents: DataFrame, model: FactorizationMachine, key: Column | None = None) -> DataFrame:
+    """``key`` (by default the id) and ``score`` of every document."""
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.scores(batch.column(1)))], ["doc_id", "score"])
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.scores(batch.column(1)))], ["key", "score"])
 
-    source = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    return map_texts(source, score, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, score double")
+    source = documents.select((F.col("doc_id") if key is None else key).alias("key"), F.col("text").cast("string").alias("text"))
+    return map_texts(source, score, f"key {source.schema['key'].dataType.simpleString()}, score double")
+
+
+def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Drop the documents that are more likely toxic than not."""
+    scored = score_toxicity(documents, fit_toxicity(documents, labels), F.struct("*"))
+    return scored.where("score < 0.5").select("key.*")
 
 
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Score every document with a model fitted on labels outside the held-out fifth."""
     documents = table(spark, tables, "documents")
     scored = score_toxicity(documents, fit_toxicity(documents, table(spark, tables, "labels")))
+    scored = scored.withColumnRenamed("key", "doc_id")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
