@@ -28,7 +28,7 @@ from genosurv.session import run_dir, table
 
 SPAN = 50
 #: Blocks of buckets that are sorted one after another; more need less disk and more reading.
-BLOCKS = 3
+BLOCKS = 8
 #: Suffixes in a bucket, about.
 BUCKET = 1_500_000
 #: Documents whose removed runs are put together at a time, about.
