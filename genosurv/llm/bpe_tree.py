@@ -23,7 +23,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genosurv.llm.words import map_texts
+from genosurv.llm.words import map_texts, text_batches
 from genosurv.session import table
 
 #: The split pattern that belongs to the rank files.
@@ -109,7 +109,7 @@ def decode_ids(rows: DataFrame, ranks: bytes, ids: str = "token_ids", into: str
 
     source = rows.select(*others, ids)
     schema = source.select(*others).schema.add(into, "binary")
-    return source.mapInArrow(decode, schema)
+    return text_batches(source).mapInArrow(decode, schema)
 
 
 def token_digests(rows: DataFrame, ranks: bytes) -> DataFrame:

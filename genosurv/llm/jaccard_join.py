@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from genosurv.llm.components import components
 from genosurv.llm.store import stored
-from genosurv.llm.words import SPACED_LOWER, map_texts, mix, shingles, slices, split_words
+from genosurv.llm.words import SPACED_LOWER, map_texts, mix, shingles, slices, split_words, text_batches
 from genosurv.session import table
 
 SHINGLE = 5
@@ -45,7 +45,7 @@ EXTENDED = 8
 #: Classes up to which a list of them is sent to every executor; a longer one is joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 #: Shingles that a task counts at a time.
-COUNTED = 4_000_000
+COUNTED = 2_000_000
 #: Bits of a shingle's hash; the rest of a 64-bit number holds the text within a slice.
 BITS = 52
 MAP_WORDS = 8
@@ -92,7 +92,7 @@ def frequent_shingles(documents: DataFrame) -> np.ndarray:
         return pa.RecordBatch.from_arrays([pa.array(shingle[n > 1].astype(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
 
     least = max(20, documents.count() // FREQUENT)
-    counts = documents.select(F.col("text").cast("string")).mapInArrow(count, "shingle long, n long")
+    counts = text_batches(documents.select(F.col("text").cast("string"))).mapInArrow(count, "shingle long, n long")
     found = counts.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") > least).toArrow()
     order = np.lexsort((found["shingle"].to_numpy(), found["n"].to_numpy()))
     return found["shingle"].to_numpy()[order].astype(np.uint64)

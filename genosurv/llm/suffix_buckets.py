@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genosurv.llm.store import stored
-from genosurv.llm.words import map_texts, mix, powers, slices, text_bytes
+from genosurv.llm.words import map_texts, mix, powers, slices, text_batches, text_bytes
 from genosurv.session import run_dir, table
 
 SPAN = 50
@@ -87,7 +87,7 @@ def repeated_places(documents: DataFrame, block: int, buckets: int, groups: int)
         return pa.Table.from_batches([_parts(ids % groups, groups, ids, place)])
 
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    dealt = texts.mapInArrow(deal, "part long, a binary, b binary, c binary")
+    dealt = text_batches(texts).mapInArrow(deal, "part long, a binary, b binary, c binary")
     return dealt.groupBy("part").applyInArrow(sort, "part long, a binary, b binary")
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genosurv.llm.store import stored
+from genosurv.llm.words import text_batches
 from genosurv.session import run_dir, table
 
 #: Bytes of records after which a task begins a new archive.
@@ -105,7 +106,7 @@ def write_pages(pages: DataFrame, revisits: DataFrame, folder: str) -> DataFrame
 
     few = F.broadcast(revisits) if revisits.count() <= BROADCAST_ROWS else revisits
     rows = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string")).join(few, "page_id", "left")
-    return stored(rows.mapInArrow(write, "archive string"), "archives")
+    return stored(text_batches(rows).mapInArrow(write, "archive string"), "archives")
 
 
 def _finish(sink: pa.NativeFile, packer) -> None:

@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame
 SLICE_BYTES = 1 << 20
 #: Texts handled at a time, at most.
 SLICE_ROWS = 4096
+#: Rows that Spark hands to Python at a time, unless the session says otherwise; its default suits short rows.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 0xD1B54A32D192ED03
 
@@ -143,6 +146,14 @@ def slices(batch: pa.RecordBatch, column: int, most: int = SLICE_BYTES) -> Itera
         at = to
 
 
+def text_batches(rows: DataFrame) -> DataFrame:
+    """Keep Arrow batches of whole texts small."""
+    conf = rows.sparkSession.conf
+    if conf.get(_BATCH_SETTING, None) in (None, "10000"):
+        conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+    return rows
+
+
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply ``work`` to small batches of rows whose last column is a text."""
 
@@ -151,4 +162,4 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch],
             for part in slices(batch, batch.num_columns - 1):
                 yield work(part)
 
-    return rows.mapInArrow(run, schema)
+    return text_batches(rows).mapInArrow(run, schema)
