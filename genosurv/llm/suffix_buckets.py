@@ -70,7 +70,7 @@ def repeated_places(documents: DataFrame, block: int, buckets: int, groups: int)
     """Sort one block of suffix buckets; returns places whose bytes start in an earlier document too, packed by group."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (p for b in batches for p in slices(b, 1)):
+        for batch in (p for b in batches for p in slices(b, 1, 1 << 20)):
             rank, owner, place = suffix_ranks(batch.column(1))
             keep = np.flatnonzero(rank % np.uint64(BLOCKS) == block)
             rank = rank[keep]

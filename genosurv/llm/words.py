@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Bytes of text handled at a time; a single longer text is handled on its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 #: Texts handled at a time, at most.
 SLICE_ROWS = 4096
 #: Rows that Spark hands to Python at a time, unless the session says otherwise; its default suits short rows.
@@ -67,7 +67,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(1 << max(20, int(size).bit_length()))
+    return _powers(1 << max(18, int(size).bit_length()))
 
 
 @dataclass
