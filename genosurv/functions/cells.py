@@ -22,9 +22,16 @@ _PLUS_DIGITS = r"^\+?[0-9]+\z"
 
 def number_text(n: Column) -> Column:
     """Whole numbers as plain digits (``44562.0`` -> ``44562``), others as the
-    shortest decimal text that reads back to the same double."""
-    whole = (n == F.floor(n)) & (F.abs(n) < F.lit(1e18))
-    return F.when(whole, n.cast("bigint").cast("string")).otherwise(n.cast("string"))
+    shortest decimal text that reads back to the same double, never with an exponent."""
+    text = F.abs(n).cast("string")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    digits = F.replace(F.regexp_replace(F.substring_index(text, "E", 1), r"\.0$", ""), F.lit("."), F.lit(""))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.substring(F.concat(digits, F.repeat(F.lit("0"), exponent)), F.lit(1), exponent + 1)
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(whole, F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(F.lit("")))
+    plain = F.when(~text.contains("E"), F.regexp_replace(text, r"\.0$", "")).when(exponent < 0, small).otherwise(large)
+    return F.concat(F.when(n < 0, F.lit("-")).otherwise(F.lit("")), plain)
 
 
 def cell_text(cell: Column) -> Column:

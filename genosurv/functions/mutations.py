@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 # Any gene token: gene, '_', reference residue(s), position, observed residue(s).
 TOKEN_PATTERN = r"([A-Za-z0-9]+)_([A-Za-z]+)([0-9]+)([A-Za-z]+)"
-_TOKEN_ANCHORED = "^" + TOKEN_PATTERN + "$"
 
 
 def gene_token_pattern(gene: str) -> str:
@@ -27,32 +26,22 @@ def all_tokens(c: Column) -> Column:
 
 
 def token_struct(token: Column) -> Column:
-    """Split a token text into ``gene, ref, pos, seq``."""
+    """Split a token text into ``gene, ref, pos, seq``: at its only ``_``, then around its digits."""
+    change = F.substring_index(token, "_", -1)
+    sides = F.split(change, "[0-9]+")
+    ref, seq = sides[0], sides[1]
+    pos = F.substring(change, F.length(ref) + 1, F.length(change) - F.length(ref) - F.length(seq))
     return F.struct(
-        F.regexp_extract(token, _TOKEN_ANCHORED, 1).alias("gene"),
-        F.regexp_extract(token, _TOKEN_ANCHORED, 2).alias("ref"),
-        F.regexp_extract(token, _TOKEN_ANCHORED, 3).cast("int").alias("pos"),
-        F.regexp_extract(token, _TOKEN_ANCHORED, 4).alias("seq"),
-    )
+        F.substring_index(token, "_", 1).alias("gene"), ref.alias("ref"), pos.cast("int").alias("pos"), seq.alias("seq"))
 
 
 def parsed_tokens(c: Column, gene: str | None = None) -> Column:
     """Array of ``struct(gene, ref, pos, seq)`` for the list, optionally only
-    the tokens whose gene equals ``gene`` exactly.
-
-    For all genes, each group is extracted by its own pass over the list and
-    the four aligned arrays are zipped (the same matches are found in every
-    pass). For one gene, whole tokens are filtered by prefix first, so only
-    that gene's few tokens are split.
-    """
-    if gene is None:
-        empty = F.array().cast("array<string>")
-        groups = [F.coalesce(F.regexp_extract_all(c, F.lit(TOKEN_PATTERN), i), empty) for i in (1, 2, 3, 4)]
-        return F.transform(F.arrays_zip(*groups), lambda t: F.struct(
-            t["0"].alias("gene"), t["1"].alias("ref"), t["2"].cast("int").alias("pos"), t["3"].alias("seq")))
-    prefix = gene + "_"
-    toks = F.filter(all_tokens(c), lambda t: t.startswith(prefix))
-    return F.transform(toks, token_struct)
+    the tokens whose gene equals ``gene`` exactly. The list is searched once."""
+    found = all_tokens(c)
+    if gene is not None:
+        found = F.filter(found, lambda t: t.startswith(gene + "_"))
+    return F.transform(found, token_struct)
 
 
 def gene_tokens(c: Column, gene: str = "Spike") -> Column:

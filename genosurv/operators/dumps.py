@@ -56,11 +56,11 @@ def first_seen(df: DataFrame) -> DataFrame:
 
 
 def upsert_dump(stored: DataFrame, dump: DataFrame, columns: Sequence[str] = METADATA_COLUMNS) -> DataFrame:
-    """Merge one dump into a stored one-row-per-accession table: accessions in
-    the dump take its chosen version, all others keep their stored row."""
-    chosen = choose_per_dump(dump, columns).select(*columns)
-    kept = stored.join(chosen.select("accession_id"), on="accession_id", how="left_anti")
-    return kept.select(*columns).unionByName(chosen)
+    """Merge one dump into a stored one-row-per-accession table.
+
+    The later dump's version wins, also where an older dump arrives last.
+    """
+    return latest_versions(stored.select(*columns).unionByName(dump.select(*columns)), columns)
 
 
 def changed_columns(current: DataFrame, previous_prefix: str, columns: Sequence[str]) -> Column:

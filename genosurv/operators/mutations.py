@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 
 from genosurv.functions import lineage
 from genosurv.functions.dates import time_bucket
-from genosurv.functions.mutations import gene_tokens, parsed_tokens, token_position
+from genosurv.functions.mutations import all_tokens, gene_tokens, parsed_tokens, token_position, token_struct
 from genosurv.operators.filters import filter_lineage, filter_time_range, require_globs
 
 
 def explode_mutations(df: DataFrame, keep: Sequence[str] = ("accession_id",), gene: str | None = None,
                       column: str = "aa_substitutions") -> DataFrame:
     """One row ``keep..., gene, ref, pos, seq`` per token; optionally one gene only."""
-    return df.select(*keep, F.inline(parsed_tokens(F.col(column), gene)))
+    if gene is not None:
+        return df.select(*keep, F.inline(parsed_tokens(F.col(column), gene)))
+    tokens = df.select(*keep, F.explode(all_tokens(F.col(column))).alias("_token"))
+    return tokens.select(*keep, token_struct(F.col("_token")).alias("_t")).select(*keep, "_t.*")
 
 
 def explode_gene_tokens(df: DataFrame, keep: Sequence[str] = ("accession_id",), gene: str = "Spike",

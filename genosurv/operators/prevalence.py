@@ -57,7 +57,7 @@ def clip_to_first_seen(cells: DataFrame) -> DataFrame:
     first = cells.agg(F.min(F.when(F.col("pct") > 0, F.col("bucket"))).alias("_first"))
     return (
         cells.crossJoin(F.broadcast(first))
-        .filter(F.col("bucket") >= F.col("_first"))
+        .filter(F.coalesce(F.col("bucket") >= F.col("_first"), F.lit(False)))  # keeps the filter here, so both sides read one aggregate
         .drop("_first")
     )
 

@@ -14,9 +14,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructType
+from pyspark.sql.types import DatetimeType, FractionalType, StructType
 
-from genosurv.functions.cells import cell_text, plain_text, repair_excel_date, repair_kind
+from genosurv.functions.cells import cell_text, number_text, plain_text, repair_excel_date, repair_kind
 from genosurv.functions.text import collapse_whitespace
 
 # Columns of the common registry table, in order.
@@ -60,16 +60,18 @@ class RegistryScheme:
 
 
 def to_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each listed column as text: decoded cells through ``cell_text``, plain
-    strings and integers through ``plain_text`` (NULL -> '')."""
+    """Each listed column as text: decoded cells through ``cell_text``,
+    plain numbers and dates in the same form, NULL as ''."""
     types = {f.name: f.dataType for f in df.schema.fields}
     out = {}
     for c in columns:
         t = types[c]
         if isinstance(t, StructType):
             out[c] = cell_text(F.col(c))
-        elif isinstance(t, (StringType, IntegralType)):
-            out[c] = plain_text(F.col(c))
+        elif isinstance(t, FractionalType):
+            out[c] = plain_text(number_text(F.col(c).cast("double")))
+        elif isinstance(t, DatetimeType):
+            out[c] = plain_text(F.date_format(F.col(c).cast("date"), "yyyy-MM-dd"))
         else:
             out[c] = plain_text(F.col(c))
     return df.select(*[out[c].alias(c) for c in columns])

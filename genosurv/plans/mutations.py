@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from genosurv.functions.mutations import all_tokens
+from genosurv.functions.mutations import all_tokens, token_struct
 from genosurv.operators.mutations import (
     defining_mutations, explode_gene_tokens, explode_mutations, mutation_profile as glob_profile,
     mutation_timeline as timeline, profile,
@@ -37,7 +37,10 @@ def gene_mutation_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def _gene_counts(df: DataFrame) -> DataFrame:
     n = df.agg(F.count(F.lit(1)).alias("_n"))
-    counts = explode_mutations(df, ()).groupBy("gene", "pos", "seq").agg(F.count(F.lit(1)).alias("count"))
+    # Whole tokens are counted first, so only the distinct ones are split.
+    tokens = df.select(F.explode(all_tokens(F.col("aa_substitutions"))).alias("token")).groupBy("token").count()
+    parts = tokens.select("count", token_struct(F.col("token")).alias("t")).select("t.*", "count")
+    counts = parts.groupBy("gene", "pos", "seq").agg(F.sum("count").alias("count"))
     return counts.crossJoin(F.broadcast(n)).select(
         "gene", "pos", "seq", "count", (F.col("count") / F.col("_n")).alias("proportion"))
 

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from genosurv.sources.files import file_opener
 from genosurv.sources.metadata import METADATA_COLUMNS
 
 ARCHIVE_COLUMN = "archive"
@@ -25,6 +26,7 @@ def _archive_reader(member: str | None, columns: Sequence[str], batch_rows: int)
     """The per-task reader. It closes over plain values and imports only the
     standard library, pandas and PyArrow, so executors need nothing else."""
     cols = list(columns)
+    open_file = file_opener()
 
     def read(batches):
         import io
@@ -33,16 +35,14 @@ def _archive_reader(member: str | None, columns: Sequence[str], batch_rows: int)
         import tarfile
 
         import pandas as pd
-        from pyarrow import fs
 
         def snake(header):
             return re.sub(r"[^0-9a-zA-Z]+", "_", header.strip()).strip("_").lower()
 
         def member_stream(path):
             name = path.rsplit("/", 1)[-1]
-            filesystem, inner = fs.FileSystem.from_uri(path)
-            raw = filesystem.open_input_file(inner)
-            if ".tar" in name:
+            raw = open_file(path)
+            if ".tar" in name or name.endswith((".tgz", ".txz")):
                 if not member:
                     raise ValueError(f"{path}: a member name is required to read a tar archive")
                 tar = tarfile.open(fileobj=raw, mode="r:*")
@@ -87,7 +87,7 @@ def scan_archives(spark: SparkSession, paths: DataFrame | Sequence[str], member:
     paths = paths.select("path").distinct()
     n = paths.count()
     schema = StructType([StructField(c, StringType()) for c in columns] + [StructField(ARCHIVE_COLUMN, StringType())])
-    one_per_task = paths.repartition(max(n, 1), "path")
+    one_per_task = paths.repartitionByRange(max(n, 1), "path")
     rows = one_per_task.mapInPandas(_archive_reader(member, columns, batch_rows), schema)
     return rows.repartition(partitions) if partitions else rows
 

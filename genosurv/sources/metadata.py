@@ -34,6 +34,7 @@ TYPED_COLUMNS = (
     ("gc_content", "float"),
 )
 
+_TAR = (".tar", ".tgz", ".txz")
 _BOOLEAN_TEXT = ("True", "TRUE", "true", "False", "FALSE", "false")
 _DIGITS = r"^[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -66,11 +67,6 @@ def scan_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = "
     return df.toDF(*[snake_case(c) for c in df.columns])
 
 
-def read_metadata_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a dump already stored as Parquet text columns."""
-    return spark.read.parquet(path)
-
-
 def null_missing_tokens(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Turn cells equal to a missing-value token into NULL, in every string column."""
     names = columns or [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
@@ -119,10 +115,15 @@ def cast_metadata(df: DataFrame) -> DataFrame:
 
 def typed_metadata(raw: DataFrame) -> DataFrame:
     """Typed rows of a raw text dump: missing tokens NULL, quarantined rows
-    left out, all dump columns in file order."""
+    left out, all dump columns in file order, then unknown ones as text."""
     checked = check_metadata(null_missing_tokens(raw))
     good = checked.filter(F.col("bad_column").isNull())
-    return cast_metadata(good).select(*METADATA_COLUMNS)
+    return cast_metadata(good).select(*METADATA_COLUMNS, *extra_columns(raw))
+
+
+def extra_columns(raw: DataFrame) -> list[str]:
+    """Columns that a dump has beyond the known ones; they stay text."""
+    return [c for c in raw.columns if c not in METADATA_COLUMNS]
 
 
 def quarantined_metadata(raw: DataFrame) -> DataFrame:
@@ -152,7 +153,7 @@ def ingest_metadata(raw: DataFrame, typed_path: str, quarantine_path: str,
     from genosurv.sources.versions import write_version
 
     checked = check_metadata(null_missing_tokens(raw))
-    typed = cast_metadata(checked.filter(F.col("bad_column").isNull())).select(*METADATA_COLUMNS)
+    typed = cast_metadata(checked.filter(F.col("bad_column").isNull())).select(*METADATA_COLUMNS, *extra_columns(raw))
     bad = checked.filter(F.col("bad_column").isNotNull()).select(
         "accession_id", "source_file", "bad_column", "bad_value")
     def write(frame: DataFrame, folder: str) -> None:
@@ -163,36 +164,44 @@ def ingest_metadata(raw: DataFrame, typed_path: str, quarantine_path: str,
     spark = raw.sparkSession
     kept = spark.read.parquet(typed_version).count()
     quarantined = spark.read.parquet(bad_version).count()
-    return {"read": kept + quarantined, "kept": kept, "quarantined": quarantined,
+    return {"read": raw.count(), "kept": kept, "quarantined": quarantined,
             "typed": typed_version, "quarantine": bad_version}
 
 
 def scan_metadata(spark: SparkSession, paths: str | Sequence[str], member: str = "metadata.tsv") -> DataFrame:
-    """Typed rows of dump files: ``.tsv``/``.csv`` (plain or gzip) through
-    Spark's text reader, ``.xz`` files (``.tar.xz`` archives holding
-    ``member`` or bare ``.tsv.xz``) through the archive scan, since Spark's
-    reader would return undecoded bytes for xz.
+    """Typed rows of dump files; untypable rows are left out. ``typed_metadata``
+    and ``quarantined_metadata`` over ``scan_raw_metadata`` give both kinds."""
+    return typed_metadata(scan_raw_metadata(spark, paths, member))
+
+
+def scan_raw_metadata(spark: SparkSession, paths: str | Sequence[str], member: str = "metadata.tsv") -> DataFrame:
+    """All rows of dump files as text: ``.tsv``/``.csv`` (plain or gzip) through
+    Spark's text reader, tar archives of any compression (holding ``member``)
+    and bare ``.xz`` files through the archive scan.
 
     Dumps are tab-separated whatever their suffix. Headers bind by name, so
-    files with reordered columns can be mixed; missing tokens become NULL and
-    untypable rows are left out (see ``quarantined_metadata``).
+    files with reordered columns can be mixed. Text files keep columns that are
+    not known; archives have the known ones only. ``source_file`` is the file's
+    name where the dump does not state one.
     """
     from genosurv.sources.archives import scan_archives
 
     paths = [paths] if isinstance(paths, str) else list(paths)
-    unknown = [p for p in paths if not any(s in p.rsplit("/", 1)[-1] for s in (".tsv", ".csv", ".tar"))]
+    unknown = [p for p in paths if not any(s in p.rsplit("/", 1)[-1] for s in (".tsv", ".csv", *_TAR))]
     if unknown:
         raise ValueError(f"unknown dump suffix: {unknown[0]}")
-    archived = [p for p in paths if p.endswith(".xz")]
-    text = [p for p in paths if not p.endswith(".xz")]
+    archived = [p for p in paths if p.endswith(".xz") or any(s in p.rsplit("/", 1)[-1] for s in _TAR)]
+    text = [p for p in paths if p not in archived]
     parts = []
     for p in text:
         scanned = scan_delimited(spark, p, "\t")
-        parts.append(scanned.select(*[
-            F.col(c) if c in scanned.columns else F.lit(None).cast("string").alias(c) for c in METADATA_COLUMNS]))
+        known = [F.col(c) if c in scanned.columns else F.lit(None).cast("string").alias(c) for c in METADATA_COLUMNS]
+        named = scanned.select(*known, *extra_columns(scanned))
+        parts.append(named.withColumn("source_file", F.coalesce("source_file", F.lit(p.rsplit("/", 1)[-1]))))
     if archived:
-        parts.append(scan_archives(spark, archived, member).drop("archive"))
+        name = F.substring_index("archive", "/", -1)
+        parts.append(scan_archives(spark, archived, member).withColumn("source_file", F.coalesce(null_missing(F.col("source_file")), name)).drop("archive"))
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return typed_metadata(out)
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out

@@ -23,6 +23,8 @@ from pyspark.sql.types import (
     DoubleType, IntegerType, StringType, StructField, StructType, TimestampNTZType,
 )
 
+from genosurv.sources.files import file_opener
+
 CELL_TYPE = StructType([
     StructField("text", StringType()),
     StructField("number", DoubleType()),
@@ -39,6 +41,8 @@ def _sheet_reader(columns: Sequence[str], sheet: str | int, header_row: int, bat
     PyArrow, so executors need nothing else."""
     wanted = list(columns)
 
+    open_file = file_opener()
+
     def read(batches):
         import datetime
         import posixpath
@@ -47,7 +51,6 @@ def _sheet_reader(columns: Sequence[str], sheet: str | int, header_row: int, bat
         from xml.etree import ElementTree as ET
 
         import pandas as pd
-        from pyarrow import fs
 
         main = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
         rel = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -76,8 +79,7 @@ def _sheet_reader(columns: Sequence[str], sheet: str | int, header_row: int, bat
             return "".join(parts)
 
         def open_book(path):
-            filesystem, inner = fs.FileSystem.from_uri(path)
-            return zipfile.ZipFile(filesystem.open_input_file(inner))
+            return zipfile.ZipFile(open_file(path))
 
         def sheet_path(book):
             wb = ET.fromstring(book.read("xl/workbook.xml"))
@@ -170,8 +172,7 @@ def _sheet_reader(columns: Sequence[str], sheet: str | int, header_row: int, bat
                             positions = [names[w] for w in wanted]
                         elif r > header_row and positions is not None:
                             values = [decode(cells[i], strings, dates) if i in cells else None for i in positions]
-                            if any(v is not None for v in values):
-                                rows.append([name, r] + values)
+                            rows.append([name, r] + values)
                         el.clear()
                         if len(rows) >= batch_rows:
                             yield pd.DataFrame(rows, columns=["workbook", "sheet_row"] + wanted)
@@ -189,8 +190,8 @@ def scan_workbooks(spark: SparkSession, paths: DataFrame | Sequence[str], column
 
     ``paths`` is a DataFrame with a ``path`` column or a list of paths.
     ``sheet`` is a sheet name or index, ``header_row`` the row holding the
-    column names (rows above it are skipped). Rows without any configured
-    value are left out.
+    column names (rows above it are skipped). Every row that the sheet holds
+    below it is returned, blank ones too.
     """
     if not isinstance(paths, DataFrame):
         paths = spark.createDataFrame([(p,) for p in paths], "path string")
@@ -200,5 +201,5 @@ def scan_workbooks(spark: SparkSession, paths: DataFrame | Sequence[str], column
         [StructField("workbook", StringType()), StructField("sheet_row", IntegerType())]
         + [StructField(c, CELL_TYPE) for c in columns])
     reader = _sheet_reader(columns, sheet, header_row, batch_rows, DATE_FORMAT_IDS)
-    rows = paths.repartition(max(n, 1), "path").mapInPandas(reader, schema)
+    rows = paths.repartitionByRange(max(n, 1), "path").mapInPandas(reader, schema)
     return rows.repartition(partitions) if partitions else rows

@@ -131,3 +131,11 @@ def test_tokens(spark):
     assert [tuple(r) for r in rows] == [("Spike", "H", 69, "del"), ("Spike", "ins", 214, "EPE")]
     spikes = df.select(F.explode(mutations.gene_tokens(F.col("v")))).collect()
     assert [r[0] for r in spikes] == ["Spike_H69del", "Spike_ins214EPE", "Spike_N1A"]
+
+
+def test_numbers_have_no_exponent(spark):
+    from genosurv.functions.cells import number_text
+
+    cases = {44562.0: "44562", 0.0005: "0.0005", 12345678.5: "12345678.5", 1e19: "1" + "0" * 19, -2.5e-7: "-0.00000025", 0.0: "0", 38.5: "38.5", 1.25e8: "125000000"}
+    df = spark.createDataFrame([(k,) for k in cases], "n double")
+    assert {r.n: r.t for r in df.select("n", number_text(F.col("n")).alias("t")).collect()} == cases

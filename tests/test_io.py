@@ -109,3 +109,34 @@ def test_upsert_resumes_and_ignores_merged_dumps(spark):
     assert sorted(tuple(r) for r in resumed.collect()) == expected
     assert sorted(tuple(r) for r in again.collect()) == expected
     assert spark.read.parquet(f"{store}/_log").count() == 3
+
+
+def test_any_dump_name_and_tar_type_keeps_rows_and_names(spark):
+    import tarfile
+
+    from genosurv.sources.metadata import quarantined_metadata, scan_metadata, scan_raw_metadata
+
+    folder = tempfile.mkdtemp(prefix="dumps-")
+    # invented dump rows; the second cannot be typed
+    lines = ["\t".join(HEADERS), "\t".join(["S1", "v", "l", "2022-01-01", "BA.1", "True", "10", "0.1", "x"]),
+             "\t".join(["S2", "v", "l", "2022-01-01", "BA.1", "yes", "10", "0.1", "y"])]
+    _write(f"{folder}/metadata.tsv", lines)
+    paths = [f"{folder}/дамп a#1.tar.gz", f"{folder}/b 2.tar.xz", f"{folder}/c.tar"]
+    for path, mode in zip(paths, ("w:gz", "w:xz", "w")):
+        with tarfile.open(path, mode) as tar:
+            tar.add(f"{folder}/metadata.tsv", "in/metadata.tsv")
+    everything = [*paths, f"{folder}/metadata.tsv"]
+    rows = scan_metadata(spark, everything).collect()
+    assert sorted((r.accession_id, r.source_file) for r in rows) == sorted(("S1", p.rsplit("/", 1)[-1]) for p in everything)
+    assert {r.extra_column for r in rows if r.source_file == "metadata.tsv"} == {"x"}
+    assert quarantined_metadata(scan_raw_metadata(spark, everything)).count() == 4
+
+
+def test_older_dump_arriving_late_changes_nothing_newer(spark):
+    from genosurv.operators.dumps import upsert_dump
+
+    def dump(date, lineage):
+        return fx1_frame(spark).limit(1).withColumns({"source_file": F.lit(f"metadata_tsv_{date}.tar.xz"), "pango_lineage": F.lit(lineage)})
+
+    stored = upsert_dump(dump("2023_07_03", "A"), dump("2023_09_04", "C"))
+    assert [r.pango_lineage for r in upsert_dump(stored, dump("2023_08_07", "B")).collect()] == ["C"]

@@ -59,7 +59,9 @@ def test_scan_decodes_cells(spark):
         kind, value = kind_value
         return tuple(value if k == kind else None for k in ("text", "number", "stamp"))
 
-    assert [g[:2] for g in got] == [("a.xlsx", 3), ("a.xlsx", 5), ("b.xlsx", 3)]
+    assert [g[:2] for g in got] == [("a.xlsx", 3), ("a.xlsx", 5), ("a.xlsx", 6), ("b.xlsx", 3)]
+    blank = got.pop(2)
+    assert not any(v for c in blank[2:] for v in c or ())  # a row with no configured cell stays
     assert tuple(tuple(c) for c in got[0][2:]) == tuple(cell(kv) for kv in alpha)
     beta = got[1]
     assert tuple(beta[2]) == ("Beta", None, None) and tuple(beta[3]) == (None, 45.5, None)
