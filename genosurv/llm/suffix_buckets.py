@@ -2,9 +2,11 @@
 
 Every position of every text begins a suffix. Suffixes are sorted one bucket at
 a time: a block of buckets is taken from the texts, dealt out, sorted and
-forgotten before the next block, so memory and disk stay bounded. Only the
-first ``SPAN`` bytes matter, so a suffix is represented by a 64-bit rank of
-these bytes; equal ranks stand for equal bytes, however long the tie.
+forgotten before the next block, so memory and disk stay bounded. The bucket of
+a suffix follows from a cover sample: the least hash among the ``SAMPLE``-byte
+strings in its first ``SPAN`` bytes. Neighbouring suffixes mostly share it, so
+they travel as one piece of text. Only the first ``SPAN`` bytes matter, so ties
+are settled by a 64-bit rank of these bytes, however long they are.
 
 A byte goes if it lies in a string of ``SPAN`` bytes that also starts in a
 document with a smaller ``doc_id``. Null texts are empty. Each row gives one
@@ -27,83 +29,171 @@ from genosurv.llm.words import map_texts, mix, powers, slices, text_batches, tex
 from genosurv.session import run_dir, table
 
 SPAN = 50
+#: Length of the strings that choose a suffix's bucket; longer ones are rarer, shorter ones make longer pieces.
+SAMPLE = 24
 #: Blocks of buckets that are sorted one after another; more need less disk and more reading.
-BLOCKS = 8
+BLOCKS = 2
 #: Suffixes in a bucket, about.
-BUCKET = 1_500_000
+BUCKET = 700_000
+#: Repeated pieces that a task remembers, at most; others meet in their bucket.
+REMEMBERED = 500_000
 #: Documents whose removed runs are put together at a time, about.
 GROUP = 20_000
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-def suffix_ranks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rank of the ``SPAN`` bytes at each place that has as many, with its text and place."""
+def byte_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums from which the hash of any stretch of the bytes follows, and the factors that make it independent of its place."""
+    up, down = powers(len(data))
+    with np.errstate(over="ignore"):
+        return np.concatenate([[np.uint64(0)], np.cumsum(_VALUES[data] * up[: len(data)], dtype=np.uint64)]), down
+
+
+def cover_samples(sums: np.ndarray, down: np.ndarray) -> np.ndarray:
+    """For each ``SPAN`` bytes the least hash of the ``SAMPLE``-byte strings within; equal bytes have equal samples."""
+    with np.errstate(over="ignore"):
+        least = mix((sums[SAMPLE:] - sums[:-SAMPLE]) * down[: len(sums) - SAMPLE])
+    width, wanted = 1, SPAN - SAMPLE + 1
+    while width < wanted:
+        step = min(width, wanted - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return least
+
+
+def text_pieces(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Cut texts where the sample changes: all bytes, then the text, place, first byte, number of suffixes, sample and hash of each piece."""
     data, offsets = text_bytes(texts)
     if len(data) < SPAN:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    up, down = powers(len(data))
+        return (data, *(np.zeros(0, np.int64),) * 4, *(np.zeros(0, np.uint64),) * 2)
+    sums, down = byte_sums(data)
+    sample, sizes = cover_samples(sums, down), np.diff(offsets)
+    whole = np.minimum(sizes, SPAN - 1)
+    inside = np.repeat(np.tile([True, False], len(sizes)), np.stack([sizes - whole, whole], 1).ravel())[: len(sample)]
+    fresh = np.concatenate([[True], (sample[1:] != sample[:-1]) | ~inside[:-1]])
+    first = np.flatnonzero(inside & fresh)
+    owner = np.searchsorted(offsets, first, "right") - 1
+    count = np.minimum(np.append(first[1:], len(data)), offsets[owner + 1] - SPAN + 1) - first
     with np.errstate(over="ignore"):
-        total = np.concatenate([[np.uint64(0)], np.cumsum(_VALUES[data] * up[: len(data)], dtype=np.uint64)])
-        rank = mix((total[SPAN:] - total[:-SPAN]) * down[: len(data) - SPAN + 1])
-    sizes = np.diff(offsets)
-    owner = np.repeat(np.arange(len(sizes)), np.maximum(sizes - SPAN + 1, 0))
-    starts = np.cumsum(np.maximum(sizes - SPAN + 1, 0)) - np.maximum(sizes - SPAN + 1, 0)
-    place = np.arange(len(owner)) - starts[owner]
-    return rank[offsets[owner] + place], owner, place
+        content = mix((sums[first + count + SPAN - 1] - sums[first]) * down[first] + count.astype(np.uint64))
+    return data, owner, first - offsets[owner], first, count, mix(sample[first]), content
+
 
+def _stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All indices of the stretches, one after another."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
-def _parts(key: np.ndarray, n: int, *columns: np.ndarray) -> pa.RecordBatch:
-    """A row for each of ``n`` parts that has entries, with its columns packed as bytes."""
-    order = np.argsort(key.astype(np.uint16 if n < 1 << 16 else np.uint32), kind="stable")
-    ends = np.searchsorted(key[order], np.arange(n + 1))
-    full = np.flatnonzero(np.diff(ends))
-    packed = [[c[order[ends[k] : ends[k + 1]]].tobytes() for k in full] for c in columns]
-    return pa.RecordBatch.from_arrays([pa.array(full, pa.int64()), *(pa.array(p, pa.binary()) for p in packed)], ["part", *"abc"[: len(columns)]])
+
+def _packed(ends: np.ndarray, values: np.ndarray) -> pa.Array:
+    """Cut the values into binary cells at the given places."""
+    cuts = np.ascontiguousarray(ends * values.itemsize, np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _edges(keys: np.ndarray) -> np.ndarray:
+    """Where runs of equal keys begin, and the end."""
+    return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]]) if len(keys) else np.zeros(1, np.int64)
 
 
 def _column(rows: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
 
 
+class Copies:
+    """The smallest document of each piece that has come up repeatedly in one task.
+
+    A copy of a piece from a smaller document is settled at once, so a string that
+    a third of all texts hold gives its bucket a few pieces for each task only.
+    """
+
+    def __init__(self) -> None:
+        self.content, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def settled(self, content: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Which pieces an earlier document has too, as far as this task has seen."""
+        both, all_ids = np.concatenate([content, self.content]), np.concatenate([ids, self.ids])
+        order = np.lexsort((all_ids, both))
+        edges = _edges(both[order])
+        first, sizes = edges[:-1], np.diff(edges)
+        least = np.empty(len(both), np.int64)
+        least[order] = np.repeat(all_ids[order[first]], sizes)
+        again = order[first]
+        again = again[(sizes > 1) | (again >= len(ids))]
+        if len(again) <= REMEMBERED:
+            self.content, self.ids = both[again], all_ids[again]
+        return ids > least[: len(ids)]
+
+
 def repeated_places(documents: DataFrame, block: int, buckets: int, groups: int) -> DataFrame:
-    """Sort one block of suffix buckets; returns places whose bytes start in an earlier document too, packed by group."""
+    """Sort one block of suffix buckets; returns the stretches whose bytes start in an earlier document too, packed by group."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        copies = Copies()
         for batch in (p for b in batches for p in slices(b, 1, 1 << 20)):
-            rank, owner, place = suffix_ranks(batch.column(1))
-            keep = np.flatnonzero(rank % np.uint64(BLOCKS) == block)
-            rank = rank[keep]
+            data, owner, place, first, count, sample, content = text_pieces(batch.column(1))
+            keep = np.flatnonzero(sample % np.uint64(BLOCKS) == block)
             ids = batch.column(0).to_numpy()[owner[keep]]
-            yield _parts((rank >> np.uint64(32)).astype(np.int64) * buckets >> 32, buckets, rank, ids, place[keep].astype(np.int32))
+            place, first, count = place[keep], first[keep], count[keep]
+            settled = copies.settled(content[keep], ids)
+            # Settled pieces travel without their bytes, to any bucket.
+            key = np.where(settled, mix(content[keep] ^ ids.view(np.uint64)), sample[keep])
+            part = (key >> np.uint64(32)).astype(np.int64) * buckets >> 32
+            order = np.argsort(part, kind="stable")
+            edges = _edges(part[order])
+            sizes = np.where(settled, 0, count + SPAN - 1)[order]
+            text = data[_stretches(first[order], sizes)]
+            cells = [_packed(np.concatenate([[0], np.cumsum(sizes)])[edges], text)]
+            cells += [_packed(edges, c[order]) for c in (ids, place.astype(np.int32), np.where(settled, -count, count).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([pa.array(part[order][edges[:-1]]), *cells], ["part", "bytes", "ids", "places", "counts"])
 
     def sort(rows: pa.Table) -> pa.Table:
-        rank, ids, place = _column(rows, "a", np.uint64), _column(rows, "b", np.int64), _column(rows, "c", np.int32)
-        order = np.argsort(rank)
-        rank, ids, place = rank[order], ids[order], place[order]
-        first = np.flatnonzero(np.concatenate([[True], rank[1:] != rank[:-1]]))
-        again = ids > np.repeat(np.minimum.reduceat(ids, first), np.diff([*first, len(rank)]))
-        ids, place = ids[again], place[again]
-        return pa.Table.from_batches([_parts(ids % groups, groups, ids, place)])
+        data, ids = _column(rows, "bytes", np.uint8), _column(rows, "ids", np.int64)
+        place, count = (_column(rows, c, np.int32).astype(np.int64) for c in ("places", "counts"))
+        known, count = count < 0, np.abs(count)
+        found = [(ids[known], place[known], place[known] + count[known] + SPAN - 1)]
+        ids, place, count = ids[~known], place[~known], count[~known]
+        if len(ids):
+            sums, down = byte_sums(data)
+            sizes = count + SPAN - 1
+            at = _stretches(np.cumsum(sizes) - sizes, count)
+            with np.errstate(over="ignore"):
+                rank = mix((sums[at + SPAN] - sums[at]) * down[at])
+            order, owner = np.argsort(rank), np.repeat(np.arange(len(ids)), count)
+            edges = _edges(rank[order])
+            again = np.empty(len(rank), bool)
+            again[order] = ids[owner[order]] > np.repeat(np.minimum.reduceat(ids[owner[order]], edges[:-1]), np.diff(edges))
+            edges = _edges(owner * 2 + again)
+            begin, size = edges[:-1][again[edges[:-1]]], np.diff(edges)[again[edges[:-1]]]
+            start = place[owner[begin]] + begin - (np.cumsum(count) - count)[owner[begin]]
+            found.append((ids[owner[begin]], start, start + size + SPAN - 1))
+        ids, start, end = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(ids % groups, kind="stable")
+        edges = _edges((ids % groups)[order])
+        cells = [_packed(edges, c[order]) for c in (ids, start.astype(np.int32), end.astype(np.int32))]
+        return pa.table([pa.array((ids % groups)[order][edges[:-1]]), *cells], ["part", "ids", "starts", "ends"])
 
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    dealt = text_batches(texts).mapInArrow(deal, "part long, a binary, b binary, c binary")
-    return dealt.groupBy("part").applyInArrow(sort, "part long, a binary, b binary")
+    dealt = text_batches(texts).mapInArrow(deal, "part long, bytes binary, ids binary, places binary, counts binary")
+    return dealt.groupBy("part").applyInArrow(sort, "part long, ids binary, starts binary, ends binary")
 
 
 def removed_runs(places: DataFrame) -> DataFrame:
     """The maximal runs of removed bytes of each document, as ``starts`` and ``ends``."""
 
     def merge(rows: pa.Table) -> pa.Table:
-        ids, place = _column(rows, "a", np.int64), _column(rows, "b", np.int32).astype(np.int64)
-        order = np.lexsort((place, ids))
-        ids, place = ids[order], place[order]
-        first = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (place[1:] > place[:-1] + SPAN)])) if len(ids) else np.zeros(0, np.int64)
-        last = np.concatenate([first[1:], [len(ids)]])[: len(first)] - 1
-        owner, begin = np.unique(ids[first], return_index=True)
-        ends = pa.array([*begin, len(first)], pa.int32())
-        lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (place[first], place[last] + SPAN)]
-        return pa.table([pa.array(owner, pa.int64()), *lists], ["doc_id", "starts", "ends"])
+        ids = _column(rows, "ids", np.int64)
+        start, end = (_column(rows, c, np.int32).astype(np.int64) for c in ("starts", "ends"))
+        order = np.lexsort((end, start, ids))
+        ids, start, end = ids[order], start[order], end[order]
+        owner = np.repeat(np.arange(len(_edges(ids)) - 1), np.diff(_edges(ids))) << 32
+        reach = np.maximum.accumulate(owner + end)  # the furthest end so far within the document
+        first = np.flatnonzero(np.concatenate([[True], owner[1:] + start[1:] > reach[:-1]])[: len(ids)])
+        last = np.append(first[1:], len(ids))[: len(first)] - 1
+        edges = _edges(ids[first])
+        lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(x)) for x in (start[first], (reach - owner)[last])]
+        return pa.table([pa.array(ids[first][edges[:-1]], pa.int64()), *lists], ["doc_id", "starts", "ends"])
 
     return places.groupBy("part").applyInArrow(merge, "doc_id long, starts array<long>, ends array<long>")
 
