@@ -30,9 +30,9 @@ from genosurv.session import run_dir, table
 
 SPAN = 50
 #: Length of the strings that choose a suffix's bucket; longer ones are rarer, shorter ones make longer pieces.
-SAMPLE = 24
+SAMPLE = 20
 #: Blocks of buckets that are sorted one after another; more need less disk and more reading.
-BLOCKS = 2
+BLOCKS = 3
 #: Suffixes in a bucket, about.
 BUCKET = 700_000
 #: Repeated pieces that a task remembers, at most; others meet in their bucket.
@@ -86,21 +86,11 @@ def _stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def _packed(ends: np.ndarray, values: np.ndarray) -> pa.Array:
-    """Cut the values into binary cells at the given places."""
-    cuts = np.ascontiguousarray(ends * values.itemsize, np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(values))])
-
-
 def _edges(keys: np.ndarray) -> np.ndarray:
     """Where runs of equal keys begin, and the end."""
     return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]]) if len(keys) else np.zeros(1, np.int64)
 
 
-def _column(rows: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
-
-
 class Copies:
     """The smallest document of each piece that has come up repeatedly in one task.
 
@@ -126,8 +116,8 @@ class Copies:
         return ids > least[: len(ids)]
 
 
-def repeated_places(documents: DataFrame, block: int, buckets: int, groups: int) -> DataFrame:
-    """Sort one block of suffix buckets; returns the stretches whose bytes start in an earlier document too, packed by group."""
+def repeated_places(documents: DataFrame, block: int, buckets: int) -> DataFrame:
+    """Sort one block of suffix buckets; returns the stretches of documents whose bytes start in an earlier document too."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copies = Copies()
@@ -140,23 +130,22 @@ def repeated_places(documents: DataFrame, block: int, buckets: int, groups: int)
             # Settled pieces travel without their bytes, to any bucket.
             key = np.where(settled, mix(content[keep] ^ ids.view(np.uint64)), sample[keep])
             part = (key >> np.uint64(32)).astype(np.int64) * buckets >> 32
-            order = np.argsort(part, kind="stable")
-            edges = _edges(part[order])
-            sizes = np.where(settled, 0, count + SPAN - 1)[order]
-            text = data[_stretches(first[order], sizes)]
-            cells = [_packed(np.concatenate([[0], np.cumsum(sizes)])[edges], text)]
-            cells += [_packed(edges, c[order]) for c in (ids, place.astype(np.int32), np.where(settled, -count, count).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([pa.array(part[order][edges[:-1]]), *cells], ["part", "bytes", "ids", "places", "counts"])
+            sizes = np.where(settled, 0, count + SPAN - 1)
+            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            text = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data[_stretches(first, sizes)])])
+            columns = [part.astype(np.int32), ids, place.astype(np.int32), (place + count + SPAN - 1).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), text], ["part", "doc_id", "start", "end", "bytes"])
 
     def sort(rows: pa.Table) -> pa.Table:
-        data, ids = _column(rows, "bytes", np.uint8), _column(rows, "ids", np.int64)
-        place, count = (_column(rows, c, np.int32).astype(np.int64) for c in ("places", "counts"))
-        known, count = count < 0, np.abs(count)
-        found = [(ids[known], place[known], place[known] + count[known] + SPAN - 1)]
-        ids, place, count = ids[~known], place[~known], count[~known]
+        ids, start, end = (rows[c].to_numpy().astype(np.int64) for c in ("doc_id", "start", "end"))
+        cells = rows["bytes"].to_pylist()
+        settled = np.fromiter(map(len, cells), np.int64, len(cells)) == 0
+        found = [(ids[settled], start[settled], end[settled])]
+        ids, start, end = ids[~settled], start[~settled], end[~settled]
         if len(ids):
-            sums, down = byte_sums(data)
-            sizes = count + SPAN - 1
+            sums, down = byte_sums(np.frombuffer(b"".join(cells), np.uint8))
+            sizes = end - start
+            count = sizes - SPAN + 1
             at = _stretches(np.cumsum(sizes) - sizes, count)
             with np.errstate(over="ignore"):
                 rank = mix((sums[at + SPAN] - sums[at]) * down[at])
@@ -166,36 +155,33 @@ def repeated_places(documents: DataFrame, block: int, buckets: int, groups: int)
             again[order] = ids[owner[order]] > np.repeat(np.minimum.reduceat(ids[owner[order]], edges[:-1]), np.diff(edges))
             edges = _edges(owner * 2 + again)
             begin, size = edges[:-1][again[edges[:-1]]], np.diff(edges)[again[edges[:-1]]]
-            start = place[owner[begin]] + begin - (np.cumsum(count) - count)[owner[begin]]
-            found.append((ids[owner[begin]], start, start + size + SPAN - 1))
+            piece = owner[begin]
+            place = start[piece] + begin - (np.cumsum(count) - count)[piece]
+            found.append((ids[piece], place, place + size + SPAN - 1))
         ids, start, end = map(np.concatenate, zip(*found, strict=True))
-        order = np.argsort(ids % groups, kind="stable")
-        edges = _edges((ids % groups)[order])
-        cells = [_packed(edges, c[order]) for c in (ids, start.astype(np.int32), end.astype(np.int32))]
-        return pa.table([pa.array((ids % groups)[order][edges[:-1]]), *cells], ["part", "ids", "starts", "ends"])
+        return pa.table([ids, start.astype(np.int32), end.astype(np.int32)], ["doc_id", "start", "end"])
 
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    dealt = text_batches(texts).mapInArrow(deal, "part long, bytes binary, ids binary, places binary, counts binary")
-    return dealt.groupBy("part").applyInArrow(sort, "part long, ids binary, starts binary, ends binary")
+    dealt = text_batches(texts).mapInArrow(deal, "part int, doc_id long, start int, end int, bytes binary")
+    return dealt.groupBy("part").applyInArrow(sort, "doc_id long, start int, end int")
 
 
-def removed_runs(places: DataFrame) -> DataFrame:
+def removed_runs(places: DataFrame, groups: int) -> DataFrame:
     """The maximal runs of removed bytes of each document, as ``starts`` and ``ends``."""
 
     def merge(rows: pa.Table) -> pa.Table:
-        ids = _column(rows, "ids", np.int64)
-        start, end = (_column(rows, c, np.int32).astype(np.int64) for c in ("starts", "ends"))
+        ids, start, end = (rows[c].to_numpy().astype(np.int64) for c in ("doc_id", "start", "end"))
         order = np.lexsort((end, start, ids))
         ids, start, end = ids[order], start[order], end[order]
         owner = np.repeat(np.arange(len(_edges(ids)) - 1), np.diff(_edges(ids))) << 32
         reach = np.maximum.accumulate(owner + end)  # the furthest end so far within the document
-        first = np.flatnonzero(np.concatenate([[True], owner[1:] + start[1:] > reach[:-1]])[: len(ids)])
-        last = np.append(first[1:], len(ids))[: len(first)] - 1
+        first = np.flatnonzero(np.concatenate([[True], owner[1:] + start[1:] > reach[:-1]]))
+        last = np.append(first[1:], len(ids)) - 1
         edges = _edges(ids[first])
         lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(x)) for x in (start[first], (reach - owner)[last])]
         return pa.table([pa.array(ids[first][edges[:-1]], pa.int64()), *lists], ["doc_id", "starts", "ends"])
 
-    return places.groupBy("part").applyInArrow(merge, "doc_id long, starts array<long>, ends array<long>")
+    return places.groupBy(F.pmod("doc_id", F.lit(groups))).applyInArrow(merge, "doc_id long, starts array<long>, ends array<long>")
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -207,8 +193,8 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     spark.conf.set(_CLEANUP, "true")  # each block's shuffle files go before the next block comes
     try:
         for block in range(BLOCKS):
-            repeated_places(documents, block, buckets, groups).write.parquet(f"{folder}/block={block}")
-        runs = stored(removed_runs(spark.read.parquet(folder)), "runs")
+            repeated_places(documents, block, buckets).write.parquet(f"{folder}/block={block}")
+        runs = stored(removed_runs(spark.read.parquet(folder), groups), "runs")
     finally:
         spark.conf.set(_CLEANUP, before)
 
