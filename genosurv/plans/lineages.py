@@ -18,17 +18,25 @@ from genosurv.operators.filters import require_globs
 from genosurv.operators.frequency import (
     frequency_table, frequent_values, grouped_frequency_table,
 )
+from genosurv.operators.growth import lineage_growth as growth
 from genosurv.operators.prevalence import (
     lineage_counts, lineage_share as share, lineage_share_from_counts, other_breakdown, pivot_time_lineage,
     relabel_lineages,
 )
 from genosurv.plans import sql
 from genosurv.plans.common import enriched_sequences, sequences
+from genosurv.plans.dumps import latest_metadata_snapshot
 from genosurv.operators.enrichment import with_lineage_labels
 from genosurv.session import run_dir
+from genosurv.sources.metadata import clean_metadata
 from genosurv.sources.sinks import read_delimited, write_csv
 
 
+def lineage_growth(spark: SparkSession, tables: str, weeks: int = 12) -> DataFrame:
+    """Which lineage groups gain ground in the current snapshot's latest weeks."""
+    return growth(with_lineage_labels(clean_metadata(latest_metadata_snapshot(spark, tables))), weeks)
+
+
 def lineage_share(spark: SparkSession, tables: str, cutoff: float = 0.01, step: str = "week") -> DataFrame:
     """Weekly share of each lineage group, rare groups lumped as 'Другое'."""
     return share(enriched_sequences(spark, tables), cutoff, step)

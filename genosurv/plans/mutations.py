@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genosurv.functions.mutations import all_tokens, token_struct
+from genosurv.operators.linkage import haplotypes, linked_pairs
 from genosurv.operators.mutations import (
     defining_mutations, explode_gene_tokens, explode_mutations, mutation_profile as glob_profile,
     mutation_timeline as timeline, profile,
@@ -15,6 +16,7 @@ from genosurv.operators.mutations import (
 from genosurv.plans import sql
 from genosurv.operators.filters import filter_lineage
 from genosurv.plans.common import SEQUENCES, sequences
+from genosurv.plans.dumps import latest_metadata_snapshot
 from genosurv.session import table
 from genosurv.sources.metadata import clean_metadata
 from genosurv.operators.enrichment import with_lineage_labels, with_place_and_time
@@ -45,6 +47,16 @@ def _gene_counts(df: DataFrame) -> DataFrame:
         "gene", "pos", "seq", "count", (F.col("count") / F.col("_n")).alias("proportion"))
 
 
+def spike_haplotypes(spark: SparkSession, tables: str) -> DataFrame:
+    """Current sequences grouped by their exact set of Spike substitutions."""
+    return haplotypes(with_place_and_time(clean_metadata(latest_metadata_snapshot(spark, tables))))
+
+
+def linked_substitutions(spark: SparkSession, tables: str, cutoff: float = 0.05) -> DataFrame:
+    """Common Spike substitutions that occur together, and how closely each pair is linked."""
+    return linked_pairs(sequences(spark, tables), cutoff)
+
+
 def spike_token_frequency(spark: SparkSession, tables: str, cutoff: float = 0.05) -> DataFrame:
     """Spike tokens occurring in at least ``cutoff`` of all sequences."""
     df = sequences(spark, tables)

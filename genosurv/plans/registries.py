@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from genosurv.functions.cells import cell_text, plain_text, repair_excel_date
-from genosurv.functions.dates import strict_date
+from genosurv.functions.dates import iso_week_label, strict_date
 from genosurv.functions.text import collapse_whitespace
 from genosurv.operators.registry import (
     TARGET_COLUMNS, RegistryScheme, date_repair_audit, harmonize, prepare,
@@ -134,6 +134,36 @@ def registry_samples_by_month(spark: SparkSession, tables: str) -> DataFrame:
     return df.groupBy("source_id", month.alias("month")).agg(F.count(F.lit(1)).alias("samples"))
 
 
+def positivity(samples: DataFrame) -> DataFrame:
+    """Weekly share of positive tests per registry.
+
+    A result is positive when it starts with ``пол`` or ends with ``+``, negative
+    when it starts with ``отр`` or ends with ``-``; the start decides first.
+    Samples without a full date are counted under ``unparsed``.
+    """
+    day, result = F.col("sample_date"), F.lower("result")
+    iso = F.regexp_replace(day, r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4})\z", "$3-$2-$1")
+    outcome = (
+        F.when(result.startswith("пол"), "positive").when(result.startswith("отр"), "negative")
+        .when(result.endswith("+"), "positive").when(result.endswith("-"), "negative")
+    )
+    week = F.coalesce(iso_week_label(strict_date(iso)), F.lit("unparsed"))
+    counts = samples.select("source_id", week.alias("week"), outcome.alias("outcome")).groupBy("source_id", "week").agg(
+        F.count(F.lit(1)).alias("samples"), F.count_if(F.col("outcome") == "positive").alias("positive"),
+        F.count_if(F.col("outcome") == "negative").alias("negative"))
+    clear = F.col("positive") + F.col("negative")
+    return counts.withColumn("positivity", F.try_divide("positive", clear))
+
+
+def registry_positivity_by_week(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly share of positive tests in each registry; a sheet row counts once."""
+    out = None
+    for name, scheme in SCHEMES.items():
+        df = harmonize(table(spark, tables, name).dropDuplicates(["workbook", "sheet_row"]), scheme)
+        out = df if out is None else out.unionByName(df)
+    return positivity(out)
+
+
 _WS = (r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
        r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
 
