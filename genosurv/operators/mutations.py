@@ -105,12 +105,12 @@ def mutation_timeline(df: DataFrame, globs: Sequence[str] = (), cutoff: float =
     keys = by + ["bucket"]
     tokens = scope.select(*keys, F.explode(gene_tokens(F.col("aa_substitutions"), gene)).alias("mutation"))
     counts = tokens.groupBy(*keys, "mutation").agg(F.count(F.lit(1)).alias("count"))
-    total = scope.agg(F.count(F.lit(1)).alias("_total"))
     present = None
     for k in keys:
         c = F.col(k).isNotNull()
         present = c if present is None else present & c
     bucket_totals = scope.groupBy(*keys).agg(F.count(F.lit(1)).alias("total"))
+    total = bucket_totals.agg(F.sum("total").alias("_total"))  # both read one aggregate
     # Occurrences over all rows come from a window over the token counts
     # partitioned by token, so tokens are exploded and counted only once.
     occurrences = F.sum("count").over(Window.partitionBy("mutation"))

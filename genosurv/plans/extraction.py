@@ -20,7 +20,7 @@ from genosurv.plans import sql
 from genosurv.plans.common import SEQUENCES
 from genosurv.session import run_dir, table
 from genosurv.sources.metadata import (
-    METADATA_COLUMNS, TYPED_COLUMNS, ingest_metadata, quarantined_metadata, typed_metadata,
+    METADATA_COLUMNS, TYPED_COLUMNS, ingest_metadata, quarantined_metadata, scan_raw_metadata, typed_metadata,
 )
 from genosurv.sources.sinks import read_delimited, write_parquet, write_tsv
 
@@ -39,6 +39,17 @@ def ingest_metadata_dump(spark: SparkSession, tables: str, output: str | None =
     return spark.read.parquet(counts["typed"])
 
 
+def ingest_raw_dumps(spark: SparkSession, paths: Sequence[str], output: str | None = None) -> DataFrame:
+    """Ingest text dumps, plain or archived and with differing headers, into one typed table.
+
+    Works as ``ingest_metadata_dump``; unknown columns stay as text.
+    """
+    out = output or run_dir(spark, "ingest_raw_dumps")
+    counts = ingest_metadata(scan_raw_metadata(spark, paths), f"{out}/typed", f"{out}/quarantine")
+    log.info("raw dumps: %(read)d rows read, %(kept)d kept, %(quarantined)d quarantined", counts)
+    return spark.read.parquet(counts["typed"])
+
+
 def quarantine_bad_metadata_rows(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Dump rows that cannot be typed, with the first failing column and its text."""
     out = output or run_dir(spark, "quarantine_bad_metadata_rows")

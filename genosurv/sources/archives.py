@@ -22,10 +22,11 @@ from genosurv.sources.metadata import METADATA_COLUMNS
 ARCHIVE_COLUMN = "archive"
 
 
-def _archive_reader(member: str | None, columns: Sequence[str], batch_rows: int):
-    """The per-task reader. It closes over plain values and imports only the
-    standard library, pandas and PyArrow, so executors need nothing else."""
-    cols = list(columns)
+def _archive_reader(member: str | None, columns: Sequence[str] | None, batch_rows: int):
+    """The per-task reader; without ``columns`` it yields each header's names.
+    It closes over plain values and imports only the standard library, pandas
+    and PyArrow, so executors need nothing else."""
+    cols = None if columns is None else list(columns)
     open_file = file_opener()
 
     def read(batches):
@@ -59,6 +60,9 @@ def _archive_reader(member: str | None, columns: Sequence[str], batch_rows: int)
         for batch in batches:
             for path in batch["path"]:
                 text = io.TextIOWrapper(member_stream(path), encoding="utf-8", newline="")
+                if cols is None:
+                    yield pd.DataFrame({"name": [snake(c) for c in pd.read_csv(text, sep="\t", nrows=0).columns]})
+                    continue
                 chunks = pd.read_csv(text, sep="\t", dtype=str, keep_default_na=False, na_filter=False,
                                      chunksize=batch_rows, quotechar='"', doublequote=True)
                 for chunk in chunks:
@@ -92,6 +96,13 @@ def scan_archives(spark: SparkSession, paths: DataFrame | Sequence[str], member:
     return rows.repartition(partitions) if partitions else rows
 
 
+def archive_columns(spark: SparkSession, paths: Sequence[str], member: str | None = "metadata.tsv") -> list[str]:
+    """Names of all columns that the archives' headers have; only headers are read."""
+    files = spark.createDataFrame([(p,) for p in paths], "path string").repartitionByRange(len(paths), "path")
+    names = files.mapInPandas(_archive_reader(member, None, 0), "name string").distinct()
+    return sorted(r.name for r in names.collect())
+
+
 def archive_paths(spark: SparkSession, pattern: str) -> DataFrame:
     """Paths of files matching ``pattern``, listed without reading their content."""
     return spark.read.format("binaryFile").load(pattern).select("path")

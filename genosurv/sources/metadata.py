@@ -180,11 +180,11 @@ def scan_raw_metadata(spark: SparkSession, paths: str | Sequence[str], member: s
     and bare ``.xz`` files through the archive scan.
 
     Dumps are tab-separated whatever their suffix. Headers bind by name, so
-    files with reordered columns can be mixed. Text files keep columns that are
-    not known; archives have the known ones only. ``source_file`` is the file's
-    name where the dump does not state one.
+    files with reordered columns can be mixed. Columns that are not known are
+    kept, and NULL for files without them. ``source_file`` is the file's name
+    where the dump does not state one.
     """
-    from genosurv.sources.archives import scan_archives
+    from genosurv.sources.archives import archive_columns, scan_archives
 
     paths = [paths] if isinstance(paths, str) else list(paths)
     unknown = [p for p in paths if not any(s in p.rsplit("/", 1)[-1] for s in (".tsv", ".csv", *_TAR))]
@@ -200,7 +200,8 @@ def scan_raw_metadata(spark: SparkSession, paths: str | Sequence[str], member: s
         parts.append(named.withColumn("source_file", F.coalesce("source_file", F.lit(p.rsplit("/", 1)[-1]))))
     if archived:
         name = F.substring_index("archive", "/", -1)
-        parts.append(scan_archives(spark, archived, member).withColumn("source_file", F.coalesce(null_missing(F.col("source_file")), name)).drop("archive"))
+        extra = [c for c in archive_columns(spark, archived, member) if c not in METADATA_COLUMNS]
+        parts.append(scan_archives(spark, archived, member, [*METADATA_COLUMNS, *extra]).withColumn("source_file", F.coalesce(null_missing(F.col("source_file")), name)).drop("archive"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)

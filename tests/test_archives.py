@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from genosurv.plans.extraction import ingest_raw_dumps
 from genosurv.sources.archives import archive_paths, scan_archives
 
 # invented dump rows
@@ -50,3 +51,15 @@ def test_scan_errors(spark, case):
         open(f"{folder}/a.txt", "w").write("x\n")
     with pytest.raises(Exception):
         scan_archives(spark, [path], member=member).collect()
+
+
+def test_mixed_dumps_keep_unknown_columns(spark, tmp_path):
+    # Invented dumps: columns in another order, and one that only the archive has.
+    (tmp_path / "a.tsv").write_text("Virus name\tAccession ID\tSequence length\nv1\tE1\t29,871\nv2\tE2\t100\n")
+    member = tmp_path / "metadata.tsv"
+    member.write_text("Accession ID\tSampling strategy\tVirus name\nE3\tRandom\tv3\n")
+    with tarfile.open(tmp_path / "b.tar.gz", "w:gz") as tar:
+        tar.add(member, "metadata.tsv")
+    typed = ingest_raw_dumps(spark, [str(tmp_path / "a.tsv"), str(tmp_path / "b.tar.gz")])
+    found = {(r.accession_id, r.virus_name, r.sequence_length, r.source_file, r.sampling_strategy) for r in typed.collect()}
+    assert found == {("E2", "v2", 100, "a.tsv", None), ("E3", "v3", None, "b.tar.gz", "Random")}
