@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genosurv.llm.components import components
-from genosurv.llm.store import stored
+from genosurv.llm.store import numbered, stored
 from genosurv.llm.words import SPACED_LOWER, map_texts, mix, shingles, slices, split_words, text_batches
 from genosurv.session import table
 
@@ -240,9 +240,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def without_copies(documents: DataFrame) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = near_duplicates(documents).where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("copy"))
-    return documents.join(sized(copies), F.col("doc_id") == F.col("copy"), "left_anti")
+    """Keep one row of each group of near duplicates: that with the smallest id, and the first of several; missing ids come last."""
+    rows = numbered(documents, "documents")
+    place = F.struct(F.col("document.doc_id").isNull().alias("missing"), F.col("document.doc_id").alias("id"), "row")
+    groups = near_duplicates(rows.select(place.alias("doc_id"), F.col("document.text").alias("text")))
+    copies = groups.where("doc_id <> component_id").select("doc_id.row")
+    return rows.join(sized(copies), "row", "left_anti").select("document.*")
 
 
 def linked_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from genosurv.session import run_dir
 
@@ -13,3 +14,8 @@ def stored(rows: DataFrame, job: str) -> DataFrame:
     path = run_dir(spark, job)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def numbered(rows: DataFrame, job: str) -> DataFrame:
+    """Store whole rows as ``document`` beside a number of their own, ``row``, since ids may be missing or shared."""
+    return stored(rows.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), job)

@@ -20,6 +20,14 @@ def test_near_duplicates_match_all_pairs(documents, texts):
     assert kept == set(components(texts).values())
 
 
+def test_one_row_stays_of_each_group(spark, texts):
+    # Invented rows: repeated ones, copies without an id, and ids that stand for several texts.
+    a, b, c, d = texts[20], texts[9], texts[10], texts[11]
+    rows = [(7, a), (7, a), (7, a), (None, b), (None, b), (5, c), (8, c), (3, d), (5, d), (None, d), (None, None), (None, None)]
+    kept = jaccard_join.without_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(7, a), (None, b), (5, c), (3, d), (None, None), (None, None)], key=repr)
+
+
 def test_repeated_strings_go_from_later_documents(documents, texts):
     found = by_id(suffix_buckets.without_repeats(documents))
     assert {k: bytes(r.kept) for k, r in found.items()} == without_repeats(texts)
