@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genosurv.llm.grams import FILTER_BITS, exploded, gram_places, sized_grams
-from genosurv.llm.store import stored
+from genosurv.llm.store import numbered, stored
 from genosurv.llm.words import ALPHANUMERIC, map_texts, split_words
 from genosurv.session import table
 
@@ -98,10 +98,11 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Drop the documents in which a benchmark window occurs."""
-    places, found = benchmark_hits(documents, benchmark)
-    hit = places.join(found.select("row").distinct(), "row", "left_semi").select(F.col("doc_id").alias("hit"))
-    return documents.join(sized(hit), F.col("doc_id").eqNullSafe(F.col("hit")), "left_anti")
+    """Drop the documents in which a benchmark window occurs; others stay, whatever their ids."""
+    rows = numbered(documents, "documents")
+    places, found = benchmark_hits(rows.select(F.col("row").alias("doc_id"), F.col("document.text").alias("text")), benchmark)
+    hit = places.join(found.select("row").distinct(), "row", "left_semi").select(F.col("doc_id").alias("row"))
+    return rows.join(sized(hit), "row", "left_anti").select("document.*")
 
 
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:

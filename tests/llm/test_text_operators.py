@@ -46,6 +46,14 @@ def test_benchmark_windows(spark, documents, texts):
     assert empty.where("contaminated").count() == 0 and empty.count() == len(texts)
 
 
+def test_only_rows_with_benchmark_windows_go(spark, texts):
+    # Invented rows without an id or with a shared one.
+    rows = [(None, texts[3]), (None, texts[5]), (6, texts[3]), (6, texts[7]), (None, None)]
+    benchmark = spark.createDataFrame([("a", texts[3])], "item_id string, text string")
+    kept = decontamination.without_benchmark(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(None, texts[5]), (6, texts[7]), (None, None)], key=repr)
+
+
 def test_license_places_and_statements(spark):
     rows = {
         1: "See the MIT-License, or the mit license.", 2: "Licensed under the Apache License, Version 2.0", 3: "general public\nlicense",
