@@ -8,8 +8,9 @@ the archive, so that a reader can fetch any record alone.
 Of pages with equal payloads, the one with the largest ``page_id`` is stored as
 a response; the others are revisits that name it and hold no payload. Null
 pages count as empty, and rows that share the largest ``page_id`` are all
-responses. Each task writes files of its own name, so a repeated task leaves
-those of the first unused and spoils none.
+responses. A page may have several rows with payloads of their own. Each task
+writes files of its own name, so a repeated task leaves those of the first
+unused and spoils none.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genosurv.llm.store import stored
@@ -41,13 +42,20 @@ _FAST = 1
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
+def page_text() -> Column:
+    return F.coalesce(F.col("html").cast("string"), F.lit(""))
+
+
+def payload_digest() -> Column:
+    return F.unhex(F.sha1(page_text().cast("binary")))
+
+
 def page_revisits(pages: DataFrame, least: int = 0) -> DataFrame:
-    """``page_id`` and ``refers_to`` of pages whose payload of at least ``least`` bytes a later page repeats."""
-    payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    digests = stored(pages.select("page_id", F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).alias("size")), "digests")
+    """``page_id``, ``digest`` and ``refers_to`` of payloads of at least ``least`` bytes that a later page repeats."""
+    digests = stored(pages.select("page_id", payload_digest().alias("digest"), F.octet_length(page_text()).alias("size")), "digests")
     groups = digests.where(F.col("size") >= least).groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
     found = digests.join(groups.where("n > 1"), "digest").where("page_id < refers_to")
-    return found.select("page_id", "refers_to").distinct()
+    return found.select("page_id", "digest", "refers_to").distinct()
 
 
 def record(page: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
@@ -105,7 +113,8 @@ def write_pages(pages: DataFrame, revisits: DataFrame, folder: str) -> DataFrame
         yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}" for name in made], pa.string())], ["archive"])
 
     few = F.broadcast(revisits) if revisits.count() <= BROADCAST_ROWS else revisits
-    rows = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string")).join(few, "page_id", "left")
+    rows = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"), payload_digest().alias("digest"))
+    rows = rows.join(few, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
     return stored(text_batches(rows).mapInArrow(write, "archive string"), "archives")
 
 

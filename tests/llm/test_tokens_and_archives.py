@@ -58,6 +58,16 @@ def test_archives_round_trip(spark, tmp_path):
     assert found[1].payload_digest == found[2].payload_digest and found[1].record_type == "revisit"
 
 
+def test_pages_with_several_payloads(spark, tmp_path):
+    # Invented pages that were fetched again under the same id.
+    rows = [(5, "a"), (5, "bb"), (9, "bb"), (6, "ccc"), (6, "dddd"), (7, "ccc"), (8, "dddd")]
+    pages = spark.createDataFrame([(k, None, t) for k, t in rows], "page_id long, url string, html string")
+    streams = warc.write_pages(pages, warc.page_revisits(pages), f"file://{tmp_path}/streams")
+    found = warc.read_archives(warc.normalise_archives(streams, f"file://{tmp_path}/members")).collect()
+    records = sorted((r.page_id, r.payload_bytes, r.refers_to or 0) for r in found)
+    assert records == [(5, 1, 0), (5, 2, 9), (6, 3, 7), (6, 4, 8), (7, 3, 0), (8, 4, 0), (9, 2, 0)]
+
+
 def test_broken_archive_is_reported():
     packed = zlib.compressobj(wbits=31)
     data = packed.compress(warc.record(1, None, b"payload", None)[:-9]) + packed.flush()
