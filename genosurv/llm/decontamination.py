@@ -8,8 +8,9 @@ place gives the window's start, which must leave room for the window in the
 text. Then all other shingles are checked at their places.
 
 Null texts and items have no words. Each row gives one row, repeated rows
-included. Items that share an id count as one; an item without an id never
-counts. An empty benchmark hits nothing.
+included. Items that share an id count as one. The words of an item without an
+id are found like others, but it is not listed among the items. An empty
+benchmark hits nothing.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
         columns = [pa.array(items, batch.column(0).type), pa.array(lengths, pa.int32()), pa.array(grams, pa.list_(pa.int64()))]
         return pa.RecordBatch.from_arrays(columns, ["item", "length", "shingles"])
 
-    source = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string"))
+    source = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string"))
     found = map_texts(source, windows, "item string, length int, shingles array<long>")
     return found.withColumn("window", F.xxhash64("shingles"))
 

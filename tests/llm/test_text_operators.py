@@ -41,7 +41,8 @@ def test_benchmark_windows(spark, documents, texts):
     size = len(alphanumeric(item))
     assert (found[3].n_hit, found[3].n_items, found[3].n_words) == (size, 1, len(alphanumeric(texts[3])))
     assert found[3].items_sha256 == hashlib.sha256(b"a").hexdigest()
-    assert {k for k, r in found.items() if r.contaminated} == {3, 43, 44}
+    assert {k for k, r in found.items() if r.contaminated} == {3, 4, 43, 44}
+    assert (found[4].n_hit, found[4].n_items, found[4].items_sha256) == (found[4].n_words, 0, hashlib.sha256(b"").hexdigest())
     empty = decontamination.contamination(documents, benchmark.limit(0))
     assert empty.where("contaminated").count() == 0 and empty.count() == len(texts)
 
