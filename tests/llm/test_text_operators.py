@@ -65,7 +65,28 @@ def test_license_places_and_statements(spark):
         spots = [p for phrase, _ in licenses.PHRASES for p in places(alphanumeric(text), phrase.split())]
         assert (found[k].n_base, found[k].first_word, found[k].last_word) == (len(spots), min(spots, default=None), max(spots, default=None))
     assert found[2].labels == "apache,apache-2.0" and found[4].labels == "all-rights-reserved" and found[4].base_labels == ""
-    assert found[1].base_labels == "mit" and found[7].base_labels == "gpl"
+    assert found[1].base_labels == "mit" and found[7].base_labels == "gpl" and found[7].labels == "gpl,gpl-3.0"
+
+
+@pytest.mark.parametrize(("text", "labels"), [
+    ("Licensed under the Apache License 2.0", "apache,apache-2.0"),
+    ("This text is licensed under a CC BY 4.0 license.", "cc-by-4.0"),
+    ("licensed under CC BY-NC-SA 4.0", "cc-by-nc-sa-4.0"),
+    ("licensed under CC-BY-NC 4.0", "cc-by-nc-4.0"),
+    ("licensed under the GNU General Public License, v. 3", "gpl,gpl-3.0"),
+    ("licensed under the GNU General Public License 2", "gpl,gpl-2.0"),
+    ("licensed under the GNU Lesser General Public License version 3", "gpl"),
+    ("subject to the terms of the Mozilla Public License, version 2.0", "mpl-2.0"),
+    ("for all: some rights reserved", ""),
+    ("all rights of the citizens", ""),
+    ("redistribution and use in source and binary forms with or without modification are prohibited", ""),
+])
+def test_changed_license_statements(text, labels):
+    known = licenses.statements()
+    words = licenses.split_words(licenses.pa.array(["4 0 the", text]), licenses.ALPHANUMERIC)
+    spans = licenses.license_spans(words)
+    assert ",".join(sorted({known.labels[s] for _, s, _, _ in spans})) == labels
+    assert all(t == 1 and 0 < score <= 1 for t, _, _, score in spans)
 
 
 def test_secrets_by_ownership(spark):
