@@ -1,21 +1,9 @@
-import math
-import os
 import tempfile
 
-import duckdb
 import pytest
+from fixtures import data_dir
 from pyspark.sql import SparkSession
 
-TABLES = (
-    "seq_metadata", "seq_metadata_updates", "registry_gz", "registry_pcr_21_22", "registry_pcr_22_23",
-)
-
-
-def data_dir(name: str) -> str:
-    """Folder of one data scale (``sf0.001``, ``sf0.01``, ``sf0.1``) or ``odd``."""
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -44,33 +32,3 @@ def small():
 @pytest.fixture(scope="session")
 def odd():
     return data_dir("odd")
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def assert_same(df, sql: str, tables_dir: str):
-    """The Spark result equals the reference SQL result as a multiset of rows."""
-    con = duck(tables_dir)
-    rel = con.sql(sql)
-    assert [c.lower() for c in rel.columns] == [c.lower() for c in df.columns]
-    expected = sorted((tuple(_norm(x) for x in r) for r in rel.fetchall()), key=repr)
-    got = rows_of(df)
-    assert len(got) == len(expected)
-    assert got == expected

@@ -2,6 +2,7 @@
 share matrix against the long-form shares."""
 
 import pytest
+from fixtures import data_dir
 from pyspark.sql import functions as F
 
 from genosurv.functions.dates import strict_date
@@ -11,7 +12,6 @@ from genosurv.plans.common import enriched_sequences
 
 @pytest.fixture(params=["sf0.01", "odd"])
 def tables(request):
-    from conftest import data_dir
     return data_dir(request.param)
 
 

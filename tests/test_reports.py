@@ -3,7 +3,7 @@ table copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from conftest import assert_same
+from fixtures import assert_same
 from genosurv.plans import derivation as d
 from genosurv.plans import dumps as u
 from genosurv.plans import extraction as x
