@@ -13,6 +13,11 @@ def stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def _starts(rows: np.ndarray, height: int) -> np.ndarray:
+    """Where each row begins, and the end, from the rows of all entries."""
+    return np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=height))])
+
+
 @dataclass(frozen=True)
 class Csr:
     """Row ``i`` has ``values`` in ``columns`` from ``starts[i]`` to ``starts[i + 1]``, in ascending columns."""
@@ -26,12 +31,14 @@ class Csr:
     def of(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int, width: int) -> Csr:
         """Gather entries in any order; those of one cell are added up."""
         cells = rows * width + columns
-        if len(cells) and (cells[1:] < cells[:-1]).any():
+        if (cells[1:] < cells[:-1]).any():
             order = np.argsort(cells, kind="stable")
-            cells, values = cells[order], values[order]
-        first = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]])) if len(cells) else np.zeros(0, np.int64)
-        cells, values = cells[first], np.add.reduceat(values, first) if len(first) else values
-        return Csr(np.searchsorted(cells, np.arange(height + 1) * width), cells % max(width, 1), values, width)
+            cells, rows, columns, values = cells[order], rows[order], columns[order], values[order]
+        new = cells[1:] != cells[:-1]
+        if not new.all():
+            first = np.flatnonzero(np.concatenate([[True], new]))
+            rows, columns, values = rows[first], columns[first], np.add.reduceat(values, first)
+        return Csr(_starts(rows, height), columns, values, width)
 
     @property
     def height(self) -> int:
@@ -43,7 +50,8 @@ class Csr:
         return np.repeat(np.arange(self.height), np.diff(self.starts))
 
     def transposed(self) -> Csr:
-        return Csr.of(self.columns, self.rows, self.values, self.width, self.height)
+        order = np.argsort(self.columns, kind="stable") if (self.columns[1:] < self.columns[:-1]).any() else slice(None)
+        return Csr(_starts(self.columns, self.width), self.rows[order], self.values[order], self.height)
 
     def __matmul__(self, other: Csr) -> Csr:
         """Each row of the product is the sum of the other's rows that its entries name, times these entries."""
