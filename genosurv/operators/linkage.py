@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genosurv.functions.mutations import all_tokens, gene_tokens, token_position
+from genosurv.session import stored
 
 
 def haplotypes(df: DataFrame, gene: str = "Spike") -> DataFrame:
@@ -60,3 +61,28 @@ def linked_pairs(df: DataFrame, cutoff: float, gene: str = "Spike") -> DataFrame
         together = together.join(F.broadcast(common.select(F.col("token").alias(f"mutation_{side}"), F.col("rows").alias(f"rows_{side}"))), f"mutation_{side}")
     either = F.col("rows_a") + F.col("rows_b") - F.col("together")
     return together.select("mutation_a", "mutation_b", "rows_a", "rows_b", "together", (F.col("together") / either).alias("linkage"))
+
+
+def _content(tokens: Column) -> Column:
+    """A hash of a set of tokens from which a token's own can be taken away."""
+    return F.aggregate(tokens, F.lit(0).cast("long"), lambda done, t: done.bitwiseXOR(F.xxhash64(t)))
+
+
+def haplotype_links(haplotypes: DataFrame) -> DataFrame:
+    """Pairs of haplotypes of which one has all tokens of the other and one more.
+
+    Each haplotype is indexed once for every token that it could lose, by a hash
+    of the rest; those that equal another haplotype are links. So no pairs are
+    compared, and a haplotype is found at most once for each of its tokens.
+    Returns ``haplotype``, ``extended``, the token ``added`` and both numbers of
+    sequences.
+    """
+    rows = stored(haplotypes.select("haplotype", "sequences", F.monotonically_increasing_id().alias("id")), "haplotypes")
+    tokens = F.split("haplotype", ",")
+    whole = rows.select("id", _content(tokens).alias("content"))
+    less = rows.select(F.col("id").alias("extended_id"), _content(tokens).alias("all"), F.explode(tokens).alias("added"))
+    less = less.select("extended_id", "added", F.col("all").bitwiseXOR(F.xxhash64("added")).alias("content"))
+    larger = rows.select(F.col("id").alias("extended_id"), F.col("haplotype").alias("extended"), F.col("sequences").alias("extended_sequences"))
+    found = less.join(whole, "content").join(rows, "id").join(larger, "extended_id")
+    rest = F.array_join(F.array_remove(F.split("extended", ","), F.col("added")), ",")
+    return found.filter(rest == F.col("haplotype")).select("haplotype", "extended", "added", "sequences", "extended_sequences")

@@ -35,3 +35,10 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored in ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def stored(rows: DataFrame, job: str, compression: str | None = None) -> DataFrame:
+    """Write the rows to a fresh shared folder and read them back, so that a lost executor loses no work."""
+    path = run_dir(rows.sparkSession, job)
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
