@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genosurv.functions.dates import dump_date
@@ -69,3 +69,21 @@ def changed_columns(current: DataFrame, previous_prefix: str, columns: Sequence[
     return F.array_compact(F.array(*[
         F.when(~F.col(c).eqNullSafe(F.col(previous_prefix + c)), F.lit(c)) for c in columns
     ]))
+
+
+def versions_as_of(df: DataFrame, columns: Sequence[str] = METADATA_COLUMNS) -> DataFrame:
+    """The version of each accession that was current at the date of every dump, with that date as ``as_of``.
+
+    An accession appears from its first dump on. All dates come from one pass:
+    each version is repeated for the dumps until the next version replaced it.
+    """
+    dated = with_dump_date(df)
+    v = _version_struct(["dump_date", *columns], ("dump_date", *VERSION_KEYS))
+    chosen = dated.groupBy("accession_id", "dump_date").agg(F.max(v).alias("_v"))
+    following = F.lead("dump_date").over(Window.partitionBy("accession_id").orderBy("dump_date"))
+    dates = dated.agg(F.sort_array(F.collect_set("dump_date")).alias("_dates"))
+    current = F.filter("_dates", lambda d: (d >= F.col("dump_date")) & (F.col("_next").isNull() | (d < F.col("_next"))))
+    return (
+        chosen.withColumn("_next", following).crossJoin(F.broadcast(dates))
+        .select(F.explode(current).alias("as_of"), *[F.col("_v")[c].alias(c) for c in columns])
+    )

@@ -81,3 +81,11 @@ def read_current(spark: SparkSession, output: str, schema: StructType | None = N
     if sep is None:
         return spark.read.parquet(version)
     return read_delimited(spark, version, schema, sep)
+
+
+def write_json(df: DataFrame, output: str, compression: str | None = None) -> str:
+    """One JSON object per row and line, NULL members included, as the new version of ``output``."""
+    def write(frame: DataFrame, folder: str) -> None:
+        frame.write.mode("errorifexists").option("ignoreNullFields", False).json(folder, compression=compression)
+
+    return write_version(df, output, write)
