@@ -42,12 +42,15 @@ def choose_per_dump(df: DataFrame, columns: Sequence[str] = METADATA_COLUMNS) ->
     return with_dump_date(chosen.select(*[F.col("_v")[c].alias(c) for c in columns]))
 
 
-def latest_versions(df: DataFrame, columns: Sequence[str] = METADATA_COLUMNS) -> DataFrame:
-    """One row per accession: its chosen version from the latest dump containing it."""
+def latest_versions(df: DataFrame, columns: Sequence[str] = METADATA_COLUMNS, within: Sequence[str] = ()) -> DataFrame:
+    """One row per accession: its chosen version from the latest dump containing it.
+
+    Columns in ``within``, which follow from the accession, are grouped by and kept as well.
+    """
     dated = with_dump_date(df)
     v = _version_struct(["dump_date", *columns], ("dump_date", *VERSION_KEYS))
-    latest = dated.groupBy("accession_id").agg(F.max(v).alias("_v"))
-    return latest.select(*[F.col("_v")[c].alias(c) for c in columns])
+    latest = dated.groupBy(*within, "accession_id").agg(F.max(v).alias("_v"))
+    return latest.select(*within, *[F.col("_v")[c].alias(c) for c in columns])
 
 
 def first_seen(df: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,14 +9,15 @@ from pyspark.sql import functions as F
 
 from genosurv.functions.dates import dump_date, strict_date
 from genosurv.operators.dumps import (
-    changed_columns, choose_per_dump, first_seen, latest_versions, upsert_dump, with_dump_date,
+    changed_columns, choose_per_dump, first_seen, latest_versions, with_dump_date,
 )
 from genosurv.operators.enrichment import enrich, with_place_and_time
 from genosurv.operators.prevalence import region_prevalence as prevalence
 from genosurv.plans import sql
 from genosurv.plans.common import SEQUENCES, UPDATES, sequences
-from genosurv.session import exists, run_dir, table
+from genosurv.session import run_dir, table
 from genosurv.sources.metadata import METADATA_COLUMNS, clean_metadata
+from genosurv.sources.snapshot_store import SnapshotStore
 
 COMPARED_COLUMNS = tuple(c for c in METADATA_COLUMNS if c not in ("accession_id", "source_file"))
 
@@ -32,55 +32,26 @@ def latest_metadata_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     return latest_versions(all_dumps(spark, tables))
 
 
-def upsert_snapshot(spark: SparkSession, base: DataFrame, updates: DataFrame, store: str) -> DataFrame:
+def merge_dumps(store: SnapshotStore, rows: DataFrame) -> None:
+    """Merge dumps into a store in the order of their dates; those merged earlier are passed over."""
+    dumps = rows.select("source_file").distinct().withColumn("dump_date", dump_date(F.col("source_file")))
+    dates = dumps.groupBy("dump_date").agg(F.sort_array(F.collect_set("source_file")).alias("files")).orderBy("dump_date").collect()
+    for date in dates:
+        store.merge(rows.filter(F.col("source_file").isin(date.files)), date.files)
+
+
+def upsert_snapshot(spark: SparkSession, base: DataFrame, updates: DataFrame, store: str, parts: int | None = None) -> DataFrame:
     """Maintain a stored one-row-per-accession table under ``store``.
 
-    The table starts from ``base`` (version 0); then every dump of
-    ``updates`` not yet merged is merged in order of its date. Each merge
-    writes the next version into a fresh folder and then appends one entry
-    to the merge log (``store/_log``). The log is the commit point: after a
-    stop the job resumes from the last logged version with the first
-    unmerged dump, a folder left by the stopped attempt is never read, and
-    a dump already in the log is never merged again. Nothing is deleted.
-    Returns the current version.
+    The table starts from ``base``; then every dump of ``updates`` not yet merged
+    is merged in order of its date (see ``genosurv.sources.snapshot_store``).
+    Returns the current table.
     """
-    log_path = f"{store}/_log"
-    log = ([(r["version"], r["source_file"], r["path"]) for r in spark.read.parquet(log_path).collect()]
-           if exists(spark, log_path) else [])
-    if not log:
-        first = _version_folder(store, 0)
-        latest_versions(base).write.mode("errorifexists").parquet(first)
-        files = [r["source_file"] for r in base.select("source_file").distinct().collect()]
-        _log(spark, log_path, 0, files, first)
-        log = [(0, f, first) for f in files]
-    version, _, current = max(log)
-    merged = {f for _, f, _ in log}
-    dumps = (
-        updates.select("source_file").distinct()
-        .withColumn("dump_date", dump_date(F.col("source_file")))
-        .orderBy("dump_date", "source_file").collect()
-    )
-    for row in dumps:
-        name = row["source_file"]
-        if name in merged:
-            continue
-        nxt = _version_folder(store, version + 1)
-        upsert_dump(spark.read.parquet(current), updates.filter(F.col("source_file") == name)) \
-            .write.mode("errorifexists").parquet(nxt)
-        version, current = version + 1, nxt
-        _log(spark, log_path, version, [name], nxt)
-        merged.add(name)
-    return spark.read.parquet(current)
-
-
-def _version_folder(store: str, version: int) -> str:
-    return f"{store}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-
-
-def _log(spark: SparkSession, path: str, version: int, files: Sequence[str], folder: str) -> None:
-    rows = [(version, f, folder) for f in files]
-    spark.createDataFrame(rows, "version int, source_file string, path string").coalesce(1) \
-        .write.mode("append").parquet(path)
+    snapshot = SnapshotStore(spark, store, parts)
+    if not snapshot.log():
+        snapshot.merge(base, sorted(r.source_file for r in base.select("source_file").distinct().collect()))
+    merge_dumps(snapshot, updates)
+    return snapshot.read()
 
 
 def upsert_metadata_snapshot(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
