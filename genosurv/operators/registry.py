@@ -59,9 +59,10 @@ class RegistryScheme:
         )
 
 
-def to_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def to_text(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Each listed column as text: decoded cells through ``cell_text``,
-    plain numbers and dates in the same form, NULL as ''."""
+    plain numbers and dates in the same form, NULL as ''. Columns in ``keep``
+    come first, unchanged."""
     types = {f.name: f.dataType for f in df.schema.fields}
     out = {}
     for c in columns:
@@ -74,7 +75,7 @@ def to_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             out[c] = plain_text(F.date_format(F.col(c).cast("date"), "yyyy-MM-dd"))
         else:
             out[c] = plain_text(F.col(c))
-    return df.select(*[out[c].alias(c) for c in columns])
+    return df.select(*keep, *[out[c].alias(c) for c in columns])
 
 
 def _strip(c: Column) -> Column:
@@ -109,18 +110,18 @@ def conform(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ])
 
 
-def prepare(df: DataFrame, scheme: RegistryScheme) -> DataFrame:
+def prepare(df: DataFrame, scheme: RegistryScheme, keep: Sequence[str] = ()) -> DataFrame:
     """All cleaning steps before the date repair: text, tag, joins,
-    whitespace and renames."""
-    out = to_text(df, scheme.read).withColumn("source_id", F.lit(scheme.source_id))
+    whitespace and renames. Columns in ``keep`` stay as they are."""
+    out = to_text(df, scheme.read, keep).withColumn("source_id", F.lit(scheme.source_id))
     out = concat_columns(out, scheme.concat)
-    out = normalize_whitespace(out)
+    out = normalize_whitespace(out, [c for c in out.columns if c not in keep])
     return out.withColumnsRenamed(dict(scheme.rename)) if scheme.rename else out
 
 
-def harmonize(df: DataFrame, scheme: RegistryScheme) -> DataFrame:
-    """Clean one registry sheet into the scheme's target columns."""
-    return conform(repair_dates(prepare(df, scheme), scheme.fix_dates), scheme.columns)
+def harmonize(df: DataFrame, scheme: RegistryScheme, keep: Sequence[str] = ()) -> DataFrame:
+    """Clean one registry sheet into the scheme's target columns, after those in ``keep``."""
+    return conform(repair_dates(prepare(df, scheme, keep), scheme.fix_dates), [*keep, *scheme.columns])
 
 
 def date_repair_audit(prepared: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:

@@ -102,6 +102,16 @@ def stacked_registries(spark: SparkSession, tables: str) -> DataFrame:
     return out
 
 
+def numbered_registries(spark: SparkSession, tables: str) -> DataFrame:
+    """All cleaned registries with the ``workbook`` and ``sheet_row`` of each row, copies of a row once."""
+    place = ["workbook", "sheet_row"]
+    out = None
+    for name, scheme in SCHEMES.items():
+        df = harmonize(table(spark, tables, name), scheme, place)
+        out = df if out is None else out.unionByName(df)
+    return out.dropDuplicates(["source_id", *place])
+
+
 def harmonize_registries(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write each cleaned registry and the stacked table; return the stacked table.
 
