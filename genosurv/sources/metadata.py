@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genosurv.functions.text import null_missing
+from genosurv.sources.files import file_opener
 
 # Dump columns in file order, as snake_case names.
 METADATA_COLUMNS = (
@@ -47,7 +48,7 @@ def snake_case(header: str) -> str:
 
 
 def scan_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = "\t",
-                   multiline: bool = False) -> DataFrame:
+                   multiline: bool = False, file_column: str | None = None) -> DataFrame:
     """Read headed delimited text files with every cell as a string.
 
     Quotes are doubled inside quoted cells. Empty cells read as NULL (the
@@ -55,7 +56,9 @@ def scan_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = "
     until ``null_missing_tokens``. Headers become
     snake_case names. Gzip files are decompressed by the reader; each file
     must share the header of the first, so read differing files separately
-    and combine them with ``unionByName``.
+    and combine them with ``unionByName``. With ``multiline``, quoted cells may
+    hold line breaks, and one task reads each file. ``file_column`` names a last
+    column for the name of each row's file.
     """
     df = (
         spark.read.option("header", True).option("sep", sep).option("quote", '"')
@@ -64,7 +67,11 @@ def scan_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = "
         .option("multiLine", multiline).option("mode", "PERMISSIVE")
         .csv(paths)
     )
-    return df.toDF(*[snake_case(c) for c in df.columns])
+    names = [snake_case(c) for c in df.columns]
+    if file_column is None:
+        return df.toDF(*names)
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))  # Spark gives it as part of an address
+    return df.select("*", name).toDF(*names, file_column)
 
 
 def null_missing_tokens(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -168,13 +175,42 @@ def ingest_metadata(raw: DataFrame, typed_path: str, quarantine_path: str,
             "typed": typed_version, "quarantine": bad_version}
 
 
-def scan_metadata(spark: SparkSession, paths: str | Sequence[str], member: str = "metadata.tsv") -> DataFrame:
+def scan_metadata(spark: SparkSession, paths: str | Sequence[str], member: str = "metadata.tsv", multiline: bool = True) -> DataFrame:
     """Typed rows of dump files; untypable rows are left out. ``typed_metadata``
     and ``quarantined_metadata`` over ``scan_raw_metadata`` give both kinds."""
-    return typed_metadata(scan_raw_metadata(spark, paths, member))
+    return typed_metadata(scan_raw_metadata(spark, paths, member, multiline))
 
 
-def scan_raw_metadata(spark: SparkSession, paths: str | Sequence[str], member: str = "metadata.tsv") -> DataFrame:
+def _is_archived(path: str) -> bool:
+    """Whether a dump is read by the archive scan; rejects files that are no dumps."""
+    name = path.rsplit("/", 1)[-1]
+    if not any(s in name for s in (".tsv", ".csv", *_TAR)):
+        raise ValueError(f"unknown dump suffix: {path}")
+    return name.endswith(".xz") or any(s in name for s in _TAR)
+
+
+def paths_by_header(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """Groups of plain or gzip text dumps with equal headers; only the headers are read, by tasks."""
+    open_file = file_opener()
+
+    def read(batches):
+        import gzip
+        import io
+
+        import pandas as pd
+
+        for batch in batches:
+            for path in batch["path"]:
+                with open_file(path) as raw:
+                    text = io.TextIOWrapper(gzip.open(raw) if path.endswith(".gz") else raw, encoding="utf-8", newline="")
+                    yield pd.DataFrame({"path": [path], "header": [text.readline().rstrip("\r\n")]})
+
+    files = spark.createDataFrame([(p,) for p in paths], "path string").repartitionByRange(len(paths), "path")
+    found = files.mapInPandas(read, "path string, header string").groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    return sorted(r.paths for r in found.collect())
+
+
+def scan_raw_metadata(spark: SparkSession, paths: str | Sequence[str], member: str = "metadata.tsv", multiline: bool = True) -> DataFrame:
     """All rows of dump files as text: ``.tsv``/``.csv`` (plain or gzip) through
     Spark's text reader, tar archives of any compression (holding ``member``)
     and bare ``.xz`` files through the archive scan.
@@ -182,22 +218,20 @@ def scan_raw_metadata(spark: SparkSession, paths: str | Sequence[str], member: s
     Dumps are tab-separated whatever their suffix. Headers bind by name, so
     files with reordered columns can be mixed. Columns that are not known are
     kept, and NULL for files without them. ``source_file`` is the file's name
-    where the dump does not state one.
+    where the dump does not state one. Quoted cells may hold line breaks; turn
+    ``multiline`` off for plain dumps without any, so that many tasks share a file.
     """
     from genosurv.sources.archives import archive_columns, scan_archives
 
     paths = [paths] if isinstance(paths, str) else list(paths)
-    unknown = [p for p in paths if not any(s in p.rsplit("/", 1)[-1] for s in (".tsv", ".csv", *_TAR))]
-    if unknown:
-        raise ValueError(f"unknown dump suffix: {unknown[0]}")
-    archived = [p for p in paths if p.endswith(".xz") or any(s in p.rsplit("/", 1)[-1] for s in _TAR)]
+    archived = [p for p in paths if _is_archived(p)]
     text = [p for p in paths if p not in archived]
     parts = []
-    for p in text:
-        scanned = scan_delimited(spark, p, "\t")
+    for same in paths_by_header(spark, text) if text else []:
+        scanned = scan_delimited(spark, same, "\t", multiline, "_file")
         known = [F.col(c) if c in scanned.columns else F.lit(None).cast("string").alias(c) for c in METADATA_COLUMNS]
         named = scanned.select(*known, *extra_columns(scanned))
-        parts.append(named.withColumn("source_file", F.coalesce("source_file", F.lit(p.rsplit("/", 1)[-1]))))
+        parts.append(named.withColumn("source_file", F.coalesce("source_file", "_file")).drop("_file"))
     if archived:
         name = F.substring_index("archive", "/", -1)
         extra = [c for c in archive_columns(spark, archived, member) if c not in METADATA_COLUMNS]
@@ -206,3 +240,19 @@ def scan_raw_metadata(spark: SparkSession, paths: str | Sequence[str], member: s
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return out
+
+
+def scan_text_dumps(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``file`` and all known columns of plain and gzip text dumps, exactly as written.
+
+    Nothing is typed or trimmed and missing-value tokens stay; blank cells are ''.
+    """
+    if wrong := [p for p in paths if not p.endswith((".tsv", ".csv", ".tsv.gz", ".csv.gz"))]:
+        raise ValueError(f"not a text dump: {wrong[0]}")
+    out = None
+    for same in paths_by_header(spark, paths):
+        scanned = scan_delimited(spark, same, "\t", multiline=True, file_column="_file")
+        cells = [F.coalesce(F.col(c) if c in scanned.columns else F.lit(""), F.lit("")).alias(c) for c in METADATA_COLUMNS]
+        rows = scanned.select(F.col("_file").alias("file"), *cells)
+        out = rows if out is None else out.unionByName(rows)
+    return out
