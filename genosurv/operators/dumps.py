@@ -58,12 +58,25 @@ def first_seen(df: DataFrame) -> DataFrame:
     return with_dump_date(df).groupBy("accession_id").agg(F.min("dump_date").alias("first_dump_date"))
 
 
-def upsert_dump(stored: DataFrame, dump: DataFrame, columns: Sequence[str] = METADATA_COLUMNS) -> DataFrame:
-    """Merge one dump into a stored one-row-per-accession table.
+#: Rows of a dump that are sent to every executor to be merged into a stored table.
+BROADCAST_ROWS = 100_000
 
-    The later dump's version wins, also where an older dump arrives last.
+
+def upsert_dump(stored: DataFrame, dump: DataFrame, columns: Sequence[str] = METADATA_COLUMNS, within: Sequence[str] = ()) -> DataFrame:
+    """Merge one dump into a table; both have one row for each accession.
+
+    The later dump's version wins, also where an older dump arrives last. A small
+    dump goes to the stored rows, which then need no shuffle. ``within`` is as in
+    ``latest_versions``.
     """
-    return latest_versions(stored.select(*columns).unionByName(dump.select(*columns)), columns)
+    if dump.count() > BROADCAST_ROWS:
+        return latest_versions(stored.unionByName(dump), columns, within)
+    v = _version_struct(["dump_date", *columns, *within], ("dump_date", *VERSION_KEYS))
+    old, new = (with_dump_date(df).select("accession_id", v.alias(name)) for df, name in ((stored, "_old"), (dump, "_new")))
+    kept = old.join(F.broadcast(new), "accession_id", "left").select(F.greatest("_old", "_new").alias("_v"))
+    known = old.select("accession_id").join(F.broadcast(new.select("accession_id")), "accession_id", "left_semi")
+    added = new.join(known, "accession_id", "left_anti").select(F.col("_new").alias("_v"))
+    return kept.unionByName(added).select(*[F.col("_v")[c].alias(c) for c in [*within, *columns]])
 
 
 def changed_columns(current: DataFrame, previous_prefix: str, columns: Sequence[str]) -> Column:

@@ -17,12 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genosurv.operators.dumps import latest_versions
-from genosurv.session import exists
+from genosurv.operators.dumps import latest_versions, upsert_dump
+from genosurv.session import exists, stored
 from genosurv.sources.metadata import METADATA_COLUMNS
 
-#: Rows of each part when a store is begun, about.
-PART_ROWS = 1_000_000
+#: Rows of each part when a store is begun, about, and the fewest parts, which are merged side by side.
+PART_ROWS, FEWEST_PARTS = 500_000, 8
 PART = "_part"
 _SCHEMA = ", ".join(f"{c} string" for c in METADATA_COLUMNS)
 _LOG = "version int, source_file string, parts int, folders map<int,string>"
@@ -63,14 +63,15 @@ class SnapshotStore:
         if {e.source_file for e in log} >= set(files):
             return False
         version = log[-1].version + 1 if log else 0
-        parts = log[0].parts if log else self._parts or rows.count() // PART_ROWS + 1
+        parts = log[0].parts if log else self._parts or max(FEWEST_PARTS, rows.count() // PART_ROWS)
         part = F.pmod(F.xxhash64("accession_id"), F.lit(parts)).cast("int").alias(PART)
         touched = [r[PART] for r in rows.select(part).distinct().collect()]
-        both = self.read(parts=touched).unionByName(latest_versions(rows))
-        # Rows are dealt by part, so that each part is grouped and written by one task.
-        dealt = both.select("*", part).repartition(max(1, len(touched)), PART)
+        merged = latest_versions(rows).select("*", part)
+        if log:
+            merged = upsert_dump(self.read(parts=touched).select("*", part), stored(merged, "dump"), within=[PART])
         folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
-        latest_versions(dealt, within=[PART]).write.mode("errorifexists").partitionBy(PART).parquet(f"{self.path}/{folder}")
+        # Rows of a part are brought together, so that it is written as one file.
+        merged.repartition(2 * len(touched) + 1, PART).write.mode("errorifexists").partitionBy(PART).parquet(f"{self.path}/{folder}")
         written = {p: f"{folder}/{PART}={p}" for p in touched}
         entries = self.spark.createDataFrame([(version, f, parts, written) for f in files], _LOG)
         entries.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")

@@ -8,6 +8,7 @@ import pytest
 from fixtures import assert_same, data_dir, fx1_frame, rows_of
 from pyspark.sql import functions as F
 
+from genosurv.operators import dumps as operators
 from genosurv.operators.dumps import latest_versions
 from genosurv.plans import dumps, revisions
 from genosurv.sources.snapshot_store import SnapshotStore
@@ -52,8 +53,9 @@ def test_stopped_merge_is_done_again(spark, monkeypatch):
     assert rows_of(store.read().filter("accession_id = 'S01'").select("pango_lineage")) == [("XBB.1",)]
 
 
-@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-def test_revisions_match_reports_counted_afresh(spark, tables):
+@pytest.mark.parametrize(("tables", "sent"), [("sf0.001", 100_000), ("odd", 100_000), ("odd", 0)])
+def test_revisions_match_reports_counted_afresh(spark, monkeypatch, tables, sent):
+    monkeypatch.setattr(operators, "BROADCAST_ROWS", sent)
     found = revisions.prevalence_revisions(spark, data_dir(tables), parts=5)
     assert_same(found, revisions.PREVALENCE_REVISIONS_SQL, data_dir(tables))
 
