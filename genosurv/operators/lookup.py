@@ -13,16 +13,21 @@ BROADCAST_ROWS = 1_000_000
 SALTS = 16
 
 
-def look_up(rows: DataFrame, known: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def look_up(rows: DataFrame, known: DataFrame, keys: Sequence[str], how: str = "left", often: str | None = None) -> DataFrame:
     """Join ``rows`` with ``known``, which has each key once.
 
-    A small table is broadcast after a count. A larger one is copied for each
-    salt, so that the rows of a frequent key reach several tasks. ``rows`` must
+    A small table is broadcast after a count. Beyond that, rows of a frequent key
+    must reach several tasks. Where ``often`` names a flag of ``known`` that is set
+    for few keys, those with many rows, these keys are broadcast and the others
+    joined by a shuffle. Else the table is copied for each salt; ``rows`` must then
     come from stored data, as a salt follows from a row's place.
     """
     keys = list(keys)
     if known.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(known), keys, how)
+    if often is not None:
+        common, rare = F.broadcast(known.filter(often)), known.filter(~F.col(often))
+        return rows.join(common, keys).unionByName(rows.join(common, keys, "left_anti").join(rare, keys, how))
     copies = known.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
     dealt = rows.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)))
     return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
