@@ -12,8 +12,16 @@ ones last: similar sets share a shingle among the first quarter or so.
 
 Within an index entry, classes are first compared with the entry's smallest and
 largest class. That joins most copies without listing all pairs. Only classes
-that are still apart are then compared with each other. A bitmap of each set
-bounds the intersection and rules most pairs out; the rest are counted exactly.
+that are still apart are then compared with each other:
+
+* Entries of up to ``FULL`` classes give their pairs.
+* A pair that meets in fuller entries only must share several of them, the more
+  the larger its sets are. So a class with fewer full entries than that leaves
+  them all, as long documents with a widespread passage do. Others leave all but
+  the first ones, and a pair is formed once, in the first entry that it shares.
+
+A bitmap of each set bounds the intersection and rules most pairs out; the rest
+are counted exactly.
 
 Null and blank texts have no shingles and link with nothing. Each row gives one
 row; rows that share an id stay rows of their own.
@@ -28,9 +36,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from genosurv.llm.components import components
 from genosurv.llm.store import numbered, stored
 from genosurv.llm.words import SPACED_LOWER, map_texts, mix, shingles, slices, split_words, text_batches
+from genosurv.operators.graph import components
+from genosurv.operators.lookup import look_up
 from genosurv.session import table
 
 SHINGLE = 5
@@ -42,6 +51,10 @@ FREQUENT = 2000
 PAIRED = 64
 #: Prefixes are extended by one shingle for so many that they have, and by one at least.
 EXTENDED = 8
+#: Classes up to which an index entry gives all of its pairs.
+FULL = 16
+#: A set is widespread if one row in so many has it.
+WIDESPREAD = 10_000
 #: Classes up to which a list of them is sent to every executor; a longer one is joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 #: Shingles that a task counts at a time.
@@ -175,10 +188,13 @@ def possible(a: str, b: str) -> Column:
 
 
 def promising(shared: DataFrame, facts: DataFrame) -> DataFrame:
-    """Pairs with a row for each entry that they share, if these are enough and sizes and bitmaps allow a link."""
+    """Pairs with a row for each entry that they share, if these are enough and sizes and bitmaps allow a link.
+
+    ``full`` counts the entries of a class that have given no rows.
+    """
     counted = shared.groupBy("a", "b").agg(F.count("*").alias("shared"))
     both = counted.join(sized(facts).alias("x"), F.col("a") == F.col("x.class")).join(sized(facts).alias("y"), F.col("b") == F.col("y.class"))
-    return both.where((F.col("shared") >= shared_entries(F.least("x.n", "y.n"))) & possible("x", "y")).select("a", "b")
+    return both.where((F.col("shared") + F.least("x.full", "y.full") >= shared_entries(F.least("x.n", "y.n"))) & possible("x", "y")).select("a", "b")
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -204,39 +220,65 @@ def class_shingles(documents: DataFrame, classes: DataFrame) -> DataFrame:
     return stored(found.join(wanted, same).select("class", "shingles"), "shingles")
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach, for every document."""
-    rows = class_table(documents, frequent_shingles(documents))
-    owners = rows.where("n > 0").groupBy("k1", "k2").agg(F.min("row").alias("class"))
-    classes = rows.join(owners.select("class"), F.col("row") == F.col("class"), "left_semi").withColumnRenamed("row", "class")
+def class_index(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Entries that classes share, and the classes with enough of them to have a link.
 
+    An entry's rows tell its smallest and largest class, ``low`` and ``high``, and
+    its number of classes, ``held``.
+    """
     entry = Window.partitionBy("entry")
     index = classes.select("class", F.explode("entries").alias("entry"))
-    index = index.withColumn("low", F.min("class").over(entry)).withColumn("high", F.max("class").over(entry))
+    index = index.withColumns({"low": F.min("class").over(entry), "high": F.max("class").over(entry), "held": F.count("*").over(entry)})
     index = stored(index.where("low < high"), "index")
-    enough = index.groupBy("class").agg(F.count("*").alias("entries")).join(sized(classes.drop("entries")), "class")
-    facts = stored(enough.where(F.col("entries") >= shared_entries(F.ceil(SAME * F.col("n") / 100))).drop("entries"), "classes")
+    counts = index.groupBy("class").agg(F.count("*").alias("entries"), F.count_if(F.col("held") > FULL).alias("full"))
+    facts = counts.join(sized(classes.drop("entries")), "class").withColumn("least", shared_entries(F.ceil(SAME * F.col("n") / 100)))
+    facts = stored(facts.where("entries >= least").drop("entries"), "classes")
+    return stored(index.join(sized(facts.select("class")), "class", "left_semi"), "index"), facts
+
+
+def apart_pairs(index: DataFrame, facts: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of classes with different roots: a row for each entry of few classes that they share, and those that meet in full entries."""
+    known = facts.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    lows = index.select("low").distinct().join(roots.withColumnRenamed("root", "low_root"), F.col("low") == F.col("node"), "left")
+    lows = lows.select("low", F.coalesce("low_root", "low").alias("low_root"))
+    placed = index.join(sized(lows), "low").join(sized(known), "class")
+    ordered = F.sort_array(F.collect_list(F.struct("held", "entry")))["entry"]
+    lists = placed.where((F.col("held") > FULL) & (F.col("full") >= F.col("least"))).groupBy("class", "full", "least").agg(ordered.alias("every"))
+    lists = lists.select("class", F.slice("every", 1, F.col("full") - F.col("least") + 1).alias("every"))
+    firsts = lists.select("class", "every", F.posexplode("every").alias("place", "entry"))
+    firsts = firsts.select("class", "entry", F.slice("every", 1, F.col("place")).alias("before"))
+
+    def pairs(rows: DataFrame, condition: Column) -> DataFrame:
+        same = (F.col("x.entry") == F.col("y.entry")) & (F.col("x.root") != F.col("y.root")) & possible("x", "y")
+        both = rows.where("root <> low_root").alias("x").join(rows.alias("y"), same & condition)
+        return both.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"), F.col("x.entry").alias("entry")).distinct()
+
+    few = pairs(placed.where(F.col("held") <= FULL), F.lit(True))
+    many = pairs(stored(placed.join(firsts, ["class", "entry"]), "full_entries"), ~F.arrays_overlap("x.before", "y.before"))
+    return few, many.select("a", "b").distinct()
+
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach, for every document."""
+    rows = class_table(documents, frequent_shingles(documents))
+    owners = rows.where("n > 0").groupBy("k1", "k2").agg(F.min("row").alias("class"), F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
+    classes = rows.join(owners.select("class"), F.col("row") == F.col("class"), "left_semi").withColumnRenamed("row", "class")
+    index, facts = class_index(classes)
     sets = class_shingles(documents, facts)
-    index = stored(index.join(sized(facts.select("class")), "class", "left_semi"), "index")
 
     first = index.where("class <> low").select("class", F.explode(F.array("low", "high")).alias("other"))
     first = first.where("class <> other").select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b"))
     links = stored(verified(promising(first, facts), sets), "pairs")
-
-    roots = components(links)
-    known = facts.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
-    placed = index.join(sized(known), "class")
-    lows = index.select("entry", "low").distinct().join(sized(roots.withColumnRenamed("root", "low_root")), F.col("low") == F.col("node"), "left")
-    lows = lows.select("entry", F.coalesce("low_root", "low").alias("low_root"))
-    stray = placed.join(lows, "entry").where("root <> low_root").drop("low_root")
-    apart = (F.col("x.entry") == F.col("y.entry")) & (F.col("x.root") != F.col("y.root")) & possible("x", "y")
-    more = stray.alias("x").join(placed.alias("y"), apart).select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"), F.col("x.entry").alias("entry"))
-    roots = components(links.union(verified(promising(more.distinct(), facts), sets)))
-
-    member = rows.select("row", "doc_id", "n", "k1", "k2").join(owners, ["k1", "k2"], "left")
-    member = member.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.when(F.col("n") > 0, F.coalesce("root", "class")).otherwise(F.col("row")))
-    smallest = member.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return member.join(smallest, "root").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+    few, many = apart_pairs(index, facts, components(links))
+    roots = components(links.union(verified(promising(few, facts).union(many), sets)))
+
+    member = owners.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    smallest = member.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    often = (F.col("copies") * WIDESPREAD > rows.count()).alias("often")
+    found = stored(look_up(member, smallest, ["root"]).select("k1", "k2", "component_id", often), "components")
+    whole = look_up(rows.select("doc_id", "n", "k1", "k2"), found, ["k1", "k2"], often="often")
+    own = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return whole.select("doc_id", F.col("n").alias("n_shingles"), own.alias("component_id"))
 
 
 def without_copies(documents: DataFrame) -> DataFrame:
