@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding as a reduction over a tree of text halves.
 
-A long text is encoded in halves. Two encoded neighbours are joined by encoding
+A text is encoded in halves, down to leaves of ``LEAF`` characters. Two encoded neighbours are joined by encoding
 a window around their seam again and keeping the tokens outside it. The window
 grows until it ends where every split of the text has a boundary: after a
 letter or digit that the next character does not continue. No token crosses
@@ -30,12 +30,14 @@ from genosurv.session import table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BOUNDARY = regex.compile(r"(?<=\p{L})(?!\p{L})|(?<=\p{N})(?!\p{N})")
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+#: Characters, or tokens to decode, up to which a part of a text is not halved any more.
+LEAF = 1024
 
 
 class TreeCodec:
     """Encodes and decodes texts of any length, ``leaf`` characters or tokens at a time."""
 
-    def __init__(self, ranks: bytes, leaf: int = 1 << 15, window: int = 32):
+    def __init__(self, ranks: bytes, leaf: int = LEAF, window: int = 32):
         pairs = (line.split() for line in ranks.splitlines() if line)
         self._bpe = tiktoken.Encoding(
             "corpus", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens={}

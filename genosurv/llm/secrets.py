@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genosurv.llm.store import stored
+from genosurv.llm.store import numbered, stored
 from genosurv.session import table
 
 #: Kinds of credentials in the order in which spans of equal start are listed.
@@ -30,6 +30,8 @@ KINDS = {
 ALWAYS = ("assign", "access", "hex")
 #: Owners from which on a value counts as a copied example.
 SHARED_OWNERS = 3
+#: Matches of a text that are gathered in one list before it joins the others.
+CHUNK = 128
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
@@ -50,7 +52,15 @@ def kind_spans(text: Column, rank: int, kind: str) -> Column:
         return F.struct((start + F.coalesce(F.length(part["hit"]), F.lit(0))).alias("at"), spans.cast(SPANS).alias("spans"))
 
     none = F.array().cast(SPANS)
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
+
+    def add_chunk(done: Column, chunk: Column) -> Column:
+        """Spans are gathered by chunks of matches, as adding one to a list copies it."""
+        own = F.aggregate(F.slice(done["parts"], chunk * CHUNK + 1, CHUNK), F.struct(done["at"].alias("at"), none.alias("spans")), add)
+        return F.struct(own["at"].alias("at"), F.concat(done["chunks"], F.array(own["spans"])).alias("chunks"), done["parts"].alias("parts"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("chunks"), parts.alias("parts"))
+    chunks = F.sequence(F.lit(0), F.floor((F.regexp_count(text, F.lit(pattern)) + 1) / CHUNK).cast("int"))
+    found = F.flatten(F.aggregate(chunks, start, add_chunk)["chunks"])
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
@@ -110,16 +120,18 @@ def secret_documents(spark: SparkSession, tables: str) -> DataFrame:
 def redact(documents: DataFrame, owner: Column, repository: Column, mark: str = "[secret]") -> DataFrame:
     """Replace credentials that look live by ``mark``; copied examples and all other text stay as they are.
 
-    The columns stay those of ``documents``; ``n_chars`` follows the text.
-    Rows that share ``doc_id`` are cut wherever a live credential of one of them stands in another.
+    The columns stay those of ``documents``; ``n_chars`` follows the text. Each
+    row is cut by the credentials in its own text, also where rows share an id.
     """
-    candidates = candidate_spans(documents, owner, repository)
+    rows = numbered(documents, "documents")
+    columns = {c: F.col(f"document.`{c}`") for c in documents.columns}
+    keyed = rows.select(*(col.alias(c) for c, col in columns.items() if c != "doc_id"), F.col("row").alias("doc_id"))
+    candidates = candidate_spans(keyed, owner, repository)
     live = candidates.select("row", "doc_id").join(ownership(candidates), "row").select("doc_id", F.explode("spans").alias("span")).where("span.live")
     longest_first = F.sort_array(F.collect_set(F.struct((-F.length("span.value")).alias("order"), F.col("span.value").alias("value"))))
-    by_document = live.groupBy("doc_id").agg(longest_first.alias("secret_values"))
-    whole = documents.select(F.struct("*").alias("document"))
-    joined = whole.join(by_document, F.col("document.doc_id").eqNullSafe(F.col("doc_id")), "left")
-    text = F.aggregate("secret_values", F.col("document.text"), lambda text, v: F.replace(text, v["value"], F.lit(mark)))
-    text = F.when(F.col("secret_values").isNull(), F.col("document.text")).otherwise(text)
+    by_row = live.groupBy(F.col("doc_id").alias("row")).agg(longest_first.alias("secret_values"))
+    joined = rows.join(by_row, "row", "left")
+    text = F.aggregate("secret_values", columns["text"], lambda text, v: F.replace(text, v["value"], F.lit(mark)))
+    text = F.when(F.col("secret_values").isNull(), columns["text"]).otherwise(text)
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return joined.select(*(changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in documents.columns))
+    return joined.select(*(changed.get(c, col).alias(c) for c, col in columns.items()))

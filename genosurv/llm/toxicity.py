@@ -20,13 +20,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genosurv.llm.csr import stretches
 from genosurv.llm.words import ALPHANUMERIC, Words, map_texts, mix, powers, split_words
 from genosurv.session import table
 
 #: Labelled texts that the model is fitted on, at most.
 FIT_ROWS = 20_000
-#: Buckets for hashed terms, and how many of them the model uses at most.
-BUCKETS, TERMS = 1 << 20, 1 << 12
+#: Buckets for hashed terms, and the fewest labelled texts that a term is learnt from.
+BUCKETS, FEWEST = 1 << 20, 3
+#: Texts that are learnt from in all, at least; each comes up 3 to 20 times.
+LESSONS = 60_000
+#: Texts of a step, its size, the pull of all values towards 0, how far vectors start from 0, and how much the
+#: rarer label's texts count for more: 0 is not at all, 1 as much as the others.
+BATCH, RATE, DECAY, START, BALANCE = 64, 0.1, 1e-3, 0.1, 0.5
+#: Standard deviations from an even spread over both labels from which on a term learns at full speed.
+CLEAR = 12.0
 #: Letters (bytes) at the start of a word that are a term of their own.
 PREFIX = 5
 
@@ -72,14 +80,15 @@ def known_terms(words: Words, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """Text and slot of each distinct term that has a slot."""
     slot = slots[term_buckets(words)]
     row = np.tile(words.owner, 2)
-    pairs = np.unique(row[slot >= 0] * TERMS + slot[slot >= 0])
-    return pairs // TERMS, pairs % TERMS
+    pairs = np.unique(row[slot >= 0] * BUCKETS + slot[slot >= 0])
+    return pairs // BUCKETS, pairs % BUCKETS
 
 
 def fit(flat: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, rank: int = 4, seed: int = 7) -> FactorizationMachine:
-    """Choose the terms that tell the labels apart best and learn their weights by gradient descent.
+    """Learn weights and vectors of all terms that ``FEWEST`` texts have, by gradient descent.
 
-    ``flat`` has the distinct terms of all texts on end, ``lengths`` how many each text has.
+    ``flat`` has the distinct terms of all texts on end, ``lengths`` how many each
+    text has. A step changes only the terms of its texts.
     """
     toxic = toxic.astype(np.float64)
     rate = float(toxic.mean()) if len(toxic) else 0.0
@@ -88,36 +97,42 @@ def fit(flat: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, rank: int = 4,
     if rate in (0.0, 1.0):
         return FactorizationMachine(slots, bias, np.zeros(1), np.zeros((1, rank)))
     owner = np.repeat(np.arange(len(toxic)), lengths)
-    there = np.bincount(flat, minlength=BUCKETS)
-    bad = np.bincount(flat, toxic[owner], minlength=BUCKETS)
-    spread = np.sqrt(there * rate * (1 - rate) + 1)
-    chosen = np.argsort(-np.abs(bad - there * rate) / spread, kind="stable")[:TERMS]
-    chosen = chosen[there[chosen] >= 3]
+    there, bad = np.bincount(flat, minlength=BUCKETS), np.bincount(flat, toxic[owner], minlength=BUCKETS)
+    chosen = np.flatnonzero(there >= FEWEST)
     slots[chosen] = np.arange(len(chosen))
+    # Terms that go with a label learn faster than the many that do so by chance, and so do
+    # widespread ones, which may matter in pairs only.
+    apart = np.abs(bad - there * rate) / np.sqrt(there * rate * (1 - rate) + 1)
+    strength = np.minimum(1, (apart[chosen] / CLEAR) ** 2 + there[chosen] / len(toxic))
     keep = slots[flat] >= 0
     flat, owner = slots[flat[keep]], owner[keep]
     first = np.searchsorted(owner, np.arange(len(toxic) + 1))
 
     random = np.random.default_rng(seed)
-    values = [np.full(1, bias), np.zeros(len(chosen)), random.normal(0, 0.02, (len(chosen), rank))]
-    means, squares, step = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
-    for _ in range(min(40, max(10, 200_000 // len(toxic)))):
+    # A term's weight and vector lie side by side.
+    values = np.column_stack([np.zeros(len(chosen)), random.normal(0, START, (len(chosen), rank))])
+    squares = np.full(len(chosen), 1e-8)
+    scale = np.where(toxic > 0, 0.5 / rate, 0.5 / (1 - rate)) ** BALANCE
+    for _ in range(min(20, max(3, LESSONS // len(toxic)))):
         order = random.permutation(len(toxic))
-        for at in range(0, len(order), 256):
-            batch, step = order[at : at + 256], step + 1
-            x = np.zeros((len(batch), len(chosen)))
-            for i, k in enumerate(batch):
-                x[i, flat[first[k] : first[k + 1]]] = 1
-            sums = x @ values[2]
-            score = values[0] + x @ values[1] + ((sums**2) - x @ values[2] ** 2).sum(1) / 2
-            error = (sigmoid(score) - toxic[batch]) / len(batch)
-            pull = x.T @ error
-            slopes = [np.array([error.sum()]), pull + 1e-5 * values[1], x.T @ (error[:, None] * sums) - pull[:, None] * values[2] + 1e-4 * values[2]]
-            for i, slope in enumerate(slopes):
-                means[i] = 0.9 * means[i] + 0.1 * slope
-                squares[i] = 0.99 * squares[i] + 0.01 * slope**2
-                values[i] = values[i] - 0.02 * (means[i] / (1 - 0.9**step)) / (np.sqrt(squares[i] / (1 - 0.99**step)) + 1e-8)
-    return FactorizationMachine(slots, float(values[0][0]), values[1], values[2])
+        for at in range(0, len(order), BATCH):
+            batch = order[at : at + BATCH]
+            sizes = first[batch + 1] - first[batch]
+            term = flat[stretches(first[batch], sizes)]
+            text = np.repeat(np.arange(len(batch)), sizes)
+            own = values[term] * strength[term, None]
+            sums = np.column_stack([np.bincount(text, own[:, k], len(batch)) for k in range(rank + 1)])
+            squared = np.bincount(text, (own[:, 1:] ** 2).sum(axis=1), len(batch))
+            score = bias + sums[:, 0] + ((sums[:, 1:] ** 2).sum(axis=1) - squared) / 2
+            error = (sigmoid(score) - toxic[batch]) * scale[batch]
+            bias -= RATE * float(error.mean())
+            slope = (error[text] * strength[term])[:, None] * np.column_stack([np.ones(len(term)), sums[text, 1:] - own[:, 1:]])
+            touched, place = np.unique(term, return_inverse=True)
+            slope = np.column_stack([np.bincount(place, slope[:, k]) for k in range(rank + 1)]) + DECAY * values[touched]
+            squares[touched] += (slope**2).mean(axis=1)
+            values[touched] -= RATE * slope / np.sqrt(squares[touched])[:, None]
+    values *= strength[:, None]
+    return FactorizationMachine(slots, bias, values[:, 0], values[:, 1:])
 
 
 def term_lists(rows: DataFrame) -> DataFrame:

@@ -135,6 +135,41 @@ def test_toxicity_learns_words_held_out(spark):
     assert toxicity.score_toxicity(documents, constant).agg(F.max("score")).first()[0] == pytest.approx(0, abs=1e-6)
 
 
+def test_toxicity_learns_pairs_of_words(spark):
+    """Invented groups and taunts: each taunt is labelled toxic with one of the groups only, so no word tells anything alone."""
+    rows = []
+    for i in range(1200):
+        group, taunt = i % 2, i // 2 % 2
+        words = ["plain", f"w{i % 37}", f"v{i % 23}", "zonkers" if group else "people", "grumble" if taunt else "speak"]
+        rows.append((i, " ".join(words), int(group == taunt)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, both int")
+    labels = documents.selectExpr("doc_id", "both AS toxic")
+    model = toxicity.fit_toxicity(documents, labels)
+    scored = toxicity.score_toxicity(documents, model).where(toxicity.held_out("key")).collect()
+    assert len(scored) > 100 and all((r.score >= 0.5) == (r.key % 4 in (0, 3)) for r in scored)
+    model.factors[:] = 0
+    alone = toxicity.score_toxicity(documents, model).where(toxicity.held_out("key")).collect()
+    assert sum((r.score >= 0.5) == (r.key % 4 in (0, 3)) for r in alone) < 0.7 * len(alone)
+
+
+def test_secrets_are_cut_row_by_row(spark):
+    """Invented credentials; rows without an id must not affect each other."""
+    own = "password = invented-secret-value-1"
+    rows = [(None, own, "a"), (None, "see invented-secret-value-1 in the text", "a"), (7, own.replace("1", "2"), "b"), (7, "invented-secret-value-2", "b")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    cut = secrets.redact(documents, F.col("source"), F.col("source")).collect()
+    assert sorted(r.text for r in cut) == ["invented-secret-value-2", "password = [secret]", "password = [secret]", "see invented-secret-value-1 in the text"]
+
+
+def test_many_secrets_in_one_text(spark):
+    """Invented hexadecimal values, more than one list holds."""
+    values = [f"{i * 7919 + 0xABCDEF0123:017x}" for i in range(500)]
+    rows = spark.createDataFrame([(1, " ".join(values), "a")], "doc_id long, text string, source string")
+    found = secrets.secret_report(rows, F.col("source"), F.col("source")).first()
+    assert found.n_hex == 500
+    assert found.spans.split(",")[:500] == [f"hex:{18 * i}:{18 * i + 17}" for i in range(500)]
+
+
 def test_empty_tables(documents):
     none = documents.limit(0)
     assert jaccard_join.near_duplicates(none).count() == 0
