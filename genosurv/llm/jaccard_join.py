@@ -239,25 +239,35 @@ def class_index(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
 def apart_pairs(index: DataFrame, facts: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs of classes with different roots: a row for each entry of few classes that they share, and those that meet in full entries."""
     known = facts.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    known = stored(known.select("class", "root", "n", "full", "least", *_maps()), "known")
     lows = index.select("low").distinct().join(roots.withColumnRenamed("root", "low_root"), F.col("low") == F.col("node"), "left")
-    lows = lows.select("low", F.coalesce("low_root", "low").alias("low_root"))
-    placed = index.join(sized(lows), "low").join(sized(known), "class")
-    ordered = F.sort_array(F.collect_list(F.struct("held", "entry")))["entry"]
-    lists = placed.where((F.col("held") > FULL) & (F.col("full") >= F.col("least"))).groupBy("class", "full", "least").agg(ordered.alias("every"))
-    lists = lists.select("class", F.slice("every", 1, F.col("full") - F.col("least") + 1).alias("every"))
-    firsts = lists.select("class", "every", F.posexplode("every").alias("place", "entry"))
-    firsts = firsts.select("class", "entry", F.slice("every", 1, F.col("place")).alias("before"))
+    lows = stored(lows.select("low", F.coalesce("low_root", "low").alias("low_root")), "lows")
 
-    def pairs(rows: DataFrame, condition: Column) -> DataFrame:
-        same = (F.col("x.entry") == F.col("y.entry")) & (F.col("x.root") != F.col("y.root")) & possible("x", "y")
-        both = rows.where("root <> low_root").alias("x").join(rows.alias("y"), same & condition)
-        return both.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"), F.col("x.entry").alias("entry")).distinct()
+    # Bitmaps stay behind here: an entry of few classes gives few pairs, and they are looked at afterwards.
+    placed = index.where(F.col("held") <= FULL).select("class", "entry", "low").join(sized(lows), "low").join(sized(known.select("class", "root", "n")), "class")
+    placed = placed.select("class", "entry", "root", "n", (F.col("root") != F.col("low_root")).alias("stray"))
+    near = 100 * F.least("x.n", "y.n") >= SAME * F.greatest("x.n", "y.n")
+    few = _pairs(placed, near)
 
-    few = pairs(placed.where(F.col("held") <= FULL), F.lit(True))
-    many = pairs(stored(placed.join(firsts, ["class", "entry"]), "full_entries"), ~F.arrays_overlap("x.before", "y.before"))
+    ordered = F.sort_array(F.collect_list(F.struct("held", "entry", "low")))
+    full = index.where(F.col("held") > FULL).join(sized(known.where("full >= least").select("class", "full", "least")), "class")
+    lists = full.groupBy("class", "full", "least").agg(ordered.alias("every"))
+    lists = lists.select("class", F.slice("every", 1, F.col("full") - F.col("least") + 1).alias("every"))
+    firsts = lists.select("class", F.col("every.entry").alias("every"), F.posexplode("every").alias("place", "one"))
+    firsts = firsts.select("class", "one.entry", "one.low", F.slice("every", 1, F.col("place")).alias("before"))
+    meeting = stored(firsts.join(sized(lows), "low").join(sized(known), "class").withColumn("stray", F.col("root") != F.col("low_root")), "full_entries")
+    many = _pairs(meeting, possible("x", "y") & ~F.arrays_overlap("x.before", "y.before"))
     return few, many.select("a", "b").distinct()
 
 
+def _pairs(rows: DataFrame, condition: Column) -> DataFrame:
+    """Pairs with different roots in each entry; one of them is always apart from the entry's smallest class."""
+    same = (F.col("x.entry") == F.col("y.entry")) & (F.col("x.root") != F.col("y.root"))
+    once = ~F.col("y.stray") | (F.col("x.class") < F.col("y.class"))
+    both = rows.where("stray").alias("x").join(rows.alias("y"), same & once & condition)
+    return both.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"), F.col("x.entry").alias("entry"))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach, for every document."""
     rows = class_table(documents, frequent_shingles(documents))
@@ -270,7 +280,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     first = first.where("class <> other").select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b"))
     links = stored(verified(promising(first, facts), sets), "pairs")
     few, many = apart_pairs(index, facts, components(links))
-    roots = components(links.union(verified(promising(few, facts).union(many), sets)))
+    left = stored(promising(few, facts).union(many).distinct(), "pairs")
+    roots = components(links.union(verified(left, sets)))
 
     member = owners.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     smallest = member.groupBy("root").agg(F.min("least_id").alias("component_id"))
