@@ -272,7 +272,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach, for every document."""
     rows = class_table(documents, frequent_shingles(documents))
     owners = rows.where("n > 0").groupBy("k1", "k2").agg(F.min("row").alias("class"), F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
-    classes = rows.join(owners.select("class"), F.col("row") == F.col("class"), "left_semi").withColumnRenamed("row", "class")
+    classes = rows.join(sized(owners.select("class")), F.col("row") == F.col("class"), "left_semi").withColumnRenamed("row", "class")
     index, facts = class_index(classes)
     sets = class_shingles(documents, facts)
 
