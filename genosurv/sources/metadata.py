@@ -10,11 +10,12 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from genosurv.functions.text import null_missing
 from genosurv.sources.files import file_opener
+from genosurv.sources.records import scan_records
 
 # Dump columns in file order, as snake_case names.
 METADATA_COLUMNS = (
@@ -60,13 +61,7 @@ def scan_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = "
     hold line breaks, and one task reads each file. ``file_column`` names a last
     column for the name of each row's file.
     """
-    df = (
-        spark.read.option("header", True).option("sep", sep).option("quote", '"')
-        .option("escape", '"').option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", multiline).option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
+    df = spark.read.options(**_cells(sep, multiline), header=True, inferSchema=False).csv(paths)
     names = [snake_case(c) for c in df.columns]
     if file_column is None:
         return df.toDF(*names)
@@ -74,6 +69,29 @@ def scan_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = "
     return df.select("*", name).toDF(*names, file_column)
 
 
+def _cells(sep: str, multiline: bool) -> dict[str, str]:
+    """How cells are written, as options of Spark's text readers."""
+    return {"sep": sep, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+            "multiLine": str(multiline).lower(), "mode": "PERMISSIVE"}
+
+
+def scan_multiline(spark: SparkSession, paths: Sequence[str], sep: str, file_column: str) -> DataFrame:
+    """``scan_delimited`` for listed files with line breaks inside cells: many tasks share a plain file.
+
+    A gzip file can only be decompressed from its start, so one task reads it.
+    """
+    packed, plain = [p for p in paths if p.endswith(".gz")], [p for p in paths if not p.endswith(".gz")]
+    parts = [scan_delimited(spark, packed, sep, True, file_column)] if packed else []
+    if plain:
+        names = scan_delimited(spark, plain[0], sep, True).columns
+        schema = ", ".join(f"c{i} string" for i in range(len(names)))
+        # A generator, so that a record is parsed once and not again for every filter on its cells.
+        cells = F.inline(F.array(F.from_csv("record", F.lit(schema), _cells(sep, True))))
+        rows = scan_records(spark, plain, sep).select(cells, F.substring_index("path", "/", -1))
+        parts.insert(0, rows.toDF(*names, file_column))
+    return parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
+
+
 def null_missing_tokens(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Turn cells equal to a missing-value token into NULL, in every string column."""
     names = columns or [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
@@ -159,8 +177,10 @@ def ingest_metadata(raw: DataFrame, typed_path: str, quarantine_path: str,
     """
     from genosurv.sources.versions import write_version
 
+    read = Observation("rows_read")
+    counted = raw.observe(read, F.count(F.lit(1)).alias("rows"))
+    typed = cast_metadata(check_metadata(null_missing_tokens(counted)).filter(F.col("bad_column").isNull())).select(*METADATA_COLUMNS, *extra_columns(raw))
     checked = check_metadata(null_missing_tokens(raw))
-    typed = cast_metadata(checked.filter(F.col("bad_column").isNull())).select(*METADATA_COLUMNS, *extra_columns(raw))
     bad = checked.filter(F.col("bad_column").isNotNull()).select(
         "accession_id", "source_file", "bad_column", "bad_value")
     def write(frame: DataFrame, folder: str) -> None:
@@ -171,7 +191,7 @@ def ingest_metadata(raw: DataFrame, typed_path: str, quarantine_path: str,
     spark = raw.sparkSession
     kept = spark.read.parquet(typed_version).count()
     quarantined = spark.read.parquet(bad_version).count()
-    return {"read": raw.count(), "kept": kept, "quarantined": quarantined,
+    return {"read": read.get["rows"], "kept": kept, "quarantined": quarantined,
             "typed": typed_version, "quarantine": bad_version}
 
 
@@ -218,8 +238,8 @@ def scan_raw_metadata(spark: SparkSession, paths: str | Sequence[str], member: s
     Dumps are tab-separated whatever their suffix. Headers bind by name, so
     files with reordered columns can be mixed. Columns that are not known are
     kept, and NULL for files without them. ``source_file`` is the file's name
-    where the dump does not state one. Quoted cells may hold line breaks; turn
-    ``multiline`` off for plain dumps without any, so that many tasks share a file.
+    where the dump does not state one. Quoted cells may hold line breaks, also in
+    plain dumps that many tasks share; turn ``multiline`` off for dumps without any.
     """
     from genosurv.sources.archives import archive_columns, scan_archives
 
@@ -228,7 +248,7 @@ def scan_raw_metadata(spark: SparkSession, paths: str | Sequence[str], member: s
     text = [p for p in paths if p not in archived]
     parts = []
     for same in paths_by_header(spark, text) if text else []:
-        scanned = scan_delimited(spark, same, "\t", multiline, "_file")
+        scanned = scan_multiline(spark, same, "\t", "_file") if multiline else scan_delimited(spark, same, "\t", False, "_file")
         known = [F.col(c) if c in scanned.columns else F.lit(None).cast("string").alias(c) for c in METADATA_COLUMNS]
         named = scanned.select(*known, *extra_columns(scanned))
         parts.append(named.withColumn("source_file", F.coalesce("source_file", "_file")).drop("_file"))
@@ -251,7 +271,7 @@ def scan_text_dumps(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         raise ValueError(f"not a text dump: {wrong[0]}")
     out = None
     for same in paths_by_header(spark, paths):
-        scanned = scan_delimited(spark, same, "\t", multiline=True, file_column="_file")
+        scanned = scan_multiline(spark, same, "\t", "_file")
         cells = [F.coalesce(F.col(c) if c in scanned.columns else F.lit(""), F.lit("")).alias(c) for c in METADATA_COLUMNS]
         rows = scanned.select(F.col("_file").alias("file"), *cells)
         out = rows if out is None else out.unionByName(rows)

@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from fixtures import rows_of
 
+from genosurv.sources import records
 from genosurv.sources.metadata import METADATA_COLUMNS, scan_raw_metadata, scan_text_dumps
 
 # Invented cells.
@@ -49,6 +50,15 @@ def test_cells_are_kept_as_written(spark):
     assert rows_of(found.select("file", "accession_id", "location", "collection_date", "clade")) == sorted([(os.path.basename(p), *row, "") for p in paths for row in CELLS], key=repr)
 
 
+@pytest.mark.parametrize("size", [1, 7, 40, 1000])
+def test_tasks_share_a_plain_dump_with_line_breaks_in_cells(spark, monkeypatch, size):
+    monkeypatch.setattr(records, "RANGE_BYTES", size)
+    paths = dumps([".tsv"]) + dumps([".tsv"], ("Collection date", "Accession ID", "Location"))
+    found = scan_text_dumps(spark, paths)
+    assert found.rdd.getNumPartitions() >= 2 * (100 // size)
+    assert rows_of(found.select("accession_id", "location", "collection_date")) == sorted(2 * CELLS, key=repr)
+
+
 def test_unknown_endings_are_rejected(spark):
     for scan in (scan_text_dumps, scan_raw_metadata):
         with pytest.raises(ValueError, match="notes.docx"):
