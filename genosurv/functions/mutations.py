@@ -7,6 +7,8 @@ and spaces never matter.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,23 @@ def parsed_tokens(c: Column, gene: str | None = None) -> Column:
     return F.transform(found, token_struct)
 
 
+def gene_changes(c: Column, gene: str) -> Column:
+    """Array of position and observed residue (``501Y``) of every token whose gene equals ``gene`` exactly.
+
+    Only this gene's tokens are searched for, and none is split; ``change_parts``
+    splits the texts, best after they are counted.
+    """
+    name = re.escape(gene)
+    pattern = rf"{name}_(?<![A-Za-z0-9]{name}_)[A-Za-z]+0*([0-9]+[A-Za-z]+)"
+    return F.coalesce(F.regexp_extract_all(c, F.lit(pattern), 1), F.array().cast("array<string>"))
+
+
+def change_parts(change: Column) -> tuple[Column, Column]:
+    """``pos`` and ``seq`` of a text from ``gene_changes``."""
+    digits = F.regexp_extract(change, "^[0-9]+", 0)
+    return digits.cast("int").alias("pos"), F.substring(change, F.length(digits) + 1, F.length(change)).alias("seq")
+
+
 def gene_tokens(c: Column, gene: str = "Spike") -> Column:
     """Array of whole token texts of one gene (``Spike_N501Y``)."""
     return F.coalesce(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from genosurv.functions import lineage
 from genosurv.functions.dates import time_bucket
-from genosurv.functions.mutations import all_tokens, gene_tokens, parsed_tokens, token_position, token_struct
+from genosurv.functions.mutations import all_tokens, change_parts, gene_changes, gene_tokens, parsed_tokens, token_position, token_struct
 from genosurv.operators.filters import filter_lineage, filter_time_range, require_globs
 
 
@@ -52,14 +52,14 @@ def profile(df: DataFrame, by: Sequence[str], gene: str = "Spike") -> DataFrame:
     # posexplode_outer keeps one row for a sequence without tokens, and the
     # first row of each sequence (index 0 or NULL) marks it once, so group
     # sizes and token counts come from the same single explode.
-    exploded = df.select(*by, F.posexplode_outer(parsed_tokens(F.col("aa_substitutions"), gene)).alias("_i", "_t"))
+    exploded = df.select(*by, F.posexplode_outer(gene_changes(F.col("aa_substitutions"), gene)).alias("_i", "_t"))
     first = F.coalesce(F.col("_i"), F.lit(0)) == 0
-    counts = exploded.groupBy(*by, F.col("_t.pos").alias("pos"), F.col("_t.seq").alias("seq")).agg(
+    counts = exploded.groupBy(*by, "_t").agg(
         F.count("_t").alias("count"), F.count(F.when(first, F.lit(1))).alias("_rows"))
     return (
         counts.withColumn("_n", F.sum("_rows").over(Window.partitionBy(*by)))
         .filter(F.col("count") > 0)
-        .select(*by, "pos", "seq", "count", (F.col("count") / F.col("_n")).alias("proportion"))
+        .select(*by, *change_parts(F.col("_t")), "count", (F.col("count") / F.col("_n")).alias("proportion"))
     )
 
 
@@ -73,19 +73,18 @@ def defining_mutations(df: DataFrame, by: str, threshold: float = 0.9, gene: str
     """Per group, the positions and residues present in at least ``threshold``
     of its sequences (a sequence counts once per position and residue)."""
     df = df.filter(F.col(by).isNotNull())
-    pairs = F.array_distinct(F.transform(parsed_tokens(F.col("aa_substitutions"), gene),
-                                         lambda t: F.struct(t["pos"].alias("pos"), t["seq"].alias("seq"))))
+    changes = F.array_distinct(gene_changes(F.col("aa_substitutions"), gene))
     # as in ``profile``: one explode gives both group sizes and pair counts
-    exploded = df.select(by, F.posexplode_outer(pairs).alias("_i", "_p"))
+    exploded = df.select(by, F.posexplode_outer(changes).alias("_i", "_p"))
     first = F.coalesce(F.col("_i"), F.lit(0)) == 0
-    seqs = exploded.groupBy(by, F.col("_p.pos").alias("pos"), F.col("_p.seq").alias("seq")).agg(
+    seqs = exploded.groupBy(by, "_p").agg(
         F.count("_p").alias("sequences"), F.count(F.when(first, F.lit(1))).alias("_rows"))
     return (
         seqs.withColumn("_n", F.sum("_rows").over(Window.partitionBy(by)))
         .filter(F.col("sequences") > 0)
         .withColumn("proportion", F.col("sequences") / F.col("_n"))
         .filter(F.col("proportion") >= F.lit(threshold))
-        .select(by, "pos", "seq", "sequences", "proportion")
+        .select(by, *change_parts(F.col("_p")), "sequences", "proportion")
     )
 
 

@@ -133,6 +133,14 @@ def test_tokens(spark):
     assert [r[0] for r in spikes] == ["Spike_H69del", "Spike_ins214EPE", "Spike_N1A"]
 
 
+def test_changes_of_one_gene_are_those_of_its_tokens(spark):
+    lists = ["(Spike_H69del, Spike_ins0214EPE,Spike_N000A,XSpike_N1A,NSP12_P323L)", "A_B1Spike_N5Y,X_Spike_N7Y Spike_Spike_K8R;Spike_9A", "E_T9I5Spike_D1G_Spike_D614G", "()", None]
+    df = spark.createDataFrame([(v,) for v in lists], "v string").withColumn("id", F.monotonically_increasing_id())
+    whole = df.select("id", F.inline(mutations.parsed_tokens(F.col("v"), "Spike"))).select("id", "pos", "seq")
+    found = df.select("id", F.explode(mutations.gene_changes(F.col("v"), "Spike")).alias("c")).select("id", *mutations.change_parts(F.col("c")))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, whole.collect())) != []
+
+
 def test_numbers_have_no_exponent(spark):
     from genosurv.functions.cells import number_text
 
