@@ -27,14 +27,20 @@ _TEXT_OPTIONS = {
 }
 
 
+#: Rows of a delimited file at most.
+FILE_ROWS = 50_000
+
 # Stand-in the reader returns for unquoted empty fields, which become NULL.
 _NULL_MARKER = "\u0001"
 
 
 def write_delimited(df: DataFrame, output: str, sep: str = "\t", compression: str | None = None) -> str:
-    """Write headed delimited text as the new version of ``output``; return its folder."""
+    """Write headed delimited text as the new version of ``output``; return its folder.
+
+    A file has ``FILE_ROWS`` rows at most, as one task reads it back.
+    """
     def write(frame: DataFrame, folder: str) -> None:
-        w = frame.write.mode("errorifexists").options(**_TEXT_OPTIONS).option("sep", sep)
+        w = frame.write.mode("errorifexists").options(**_TEXT_OPTIONS, maxRecordsPerFile=FILE_ROWS).option("sep", sep)
         if compression:
             w = w.option("compression", compression)
         w.csv(folder)

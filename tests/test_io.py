@@ -62,6 +62,16 @@ def test_tsv_round_trip_keeps_nulls_empties_and_controls(spark):
     assert [tuple(r) for r in read_current(spark, out2, df.schema, sep=",").collect()] == rows
 
 
+def test_text_files_stay_small_enough_for_one_task(spark, monkeypatch):
+    from genosurv.sources import sinks
+
+    monkeypatch.setattr(sinks, "FILE_ROWS", 10)
+    rows = spark.range(35).coalesce(1)
+    version = write_tsv(rows, tempfile.mkdtemp(prefix="sink-") + "/t")
+    assert len([n for n in os.listdir(version) if n.startswith("part-")]) == 4
+    assert sorted(r.id for r in read_delimited(spark, version, rows.schema).collect()) == list(range(35))
+
+
 def test_rewrite_publishes_a_new_version_and_keeps_the_old(spark):
     out = tempfile.mkdtemp(prefix="sink-") + "/p"
     first = write_parquet(spark.createDataFrame([(1,)], "x int"), out)
