@@ -18,6 +18,6 @@ PACKAGE_COLUMNS = ("accession_id", "virus_name", "location", "collection_date")
 def combine_submission_package(metadata: DataFrame, fasta: str | Sequence[str], output: str | None = None) -> DataFrame:
     """Write the JSON package of all metadata rows that have a sequence in the FASTA files, and read it back."""
     spark: SparkSession = metadata.sparkSession
-    package = combine_package(metadata, scan_fasta(spark, fasta)).select(*PACKAGE_COLUMNS, "sequence")
+    package = combine_package(metadata, scan_fasta(spark, fasta), PACKAGE_COLUMNS)
     folder = write_json(package, output or run_dir(spark, "submission_package"))
     return spark.read.schema(package.schema).json(folder)

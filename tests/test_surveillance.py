@@ -98,3 +98,15 @@ def test_package_pairs_exact_names(spark):
     files = [os.path.join(d, f) for d, _, names in os.walk(output) for f in names if f.endswith(".json")]
     objects = [json.loads(line) for path in files for line in open(path, encoding="utf-8")]
     assert {"accession_id": "1", "virus_name": "x/1", "location": None, "collection_date": None, "sequence": "ACGT"} in objects
+
+
+def test_package_moves_no_columns_that_it_leaves_out(spark):
+    from genosurv.operators.submission import combine_package
+
+    rows = [("x/1", "a", None), ("x/1", "a", ""), ("x/1", "a", ""), ("x/1", "b", "1:c"), ("y/1", "a", None)]
+    metadata = spark.createDataFrame(rows, "virus_name string, host string, clade string")
+    records = spark.createDataFrame([("x/1", "ACGT")], "header string, sequence string")
+    package = combine_package(metadata, records, ["virus_name"])
+    assert rows_of(package) == 3 * [("x/1", "ACGT")]
+    moved = [line for line in package._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join" in line or "Aggregate" in line]
+    assert moved and not any("host" in line or "clade" in line for line in moved)
