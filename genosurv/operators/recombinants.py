@@ -25,7 +25,7 @@ from genosurv.session import stored
 
 #: Genes in their order along the genome.
 GENES = (*(f"NSP{i}" for i in range(1, 17)), "Spike", "NS3", "E", "M", "NS6", "NS7a", "NS7b", "NS8", "N")
-#: Cells of the table of lineages and typical substitutions (a byte each) that every task may hold.
+#: Cells of the table of lineages and typical substitutions (three bytes each, or five) that every task may hold.
 MOST_CELLS = 100_000_000
 SCORES = "one_lineage int, two_lineages int, left_lineage string, right_lineage string, cut_gene string, cut_pos int"
 
@@ -47,27 +47,32 @@ class BreakPoints:
         self.lineages = sorted(profiles)
         tokens = sorted({t for p in profiles.values() for t in p}, key=lambda t: (_place(t), t))
         self.column = {t: i for i, t in enumerate(tokens)}
-        self.typical = np.zeros((len(self.lineages), len(tokens)), bool)
+        # A substitution that a sequence has is one difference less with lineages that have it as typical, one more with others.
+        self.change = np.ones((len(tokens), len(self.lineages)), np.int8)
         for row, name in enumerate(self.lineages):
-            self.typical[row, [self.column[t] for t in profiles[name]]] = True
+            self.change[[self.column[t] for t in profiles[name]], row] = -1
         places = [_place(t) for t in tokens]
         # A break point follows all tokens of one place.
-        self.cuts = np.flatnonzero([a != b for a, b in zip(places, [*places[1:], None], strict=True)])
+        self.cuts = np.flatnonzero([a != b for a, b in zip(places, [*places, None][1:], strict=True)])
         self.places = [places[k] for k in self.cuts]
+        # Differences of a sequence without substitutions, up to each break point.
+        self.count = np.int16 if len(tokens) < 2**14 else np.int32
+        self.without = np.cumsum(self.change < 0, axis=0, dtype=self.count)[self.cuts]
 
     def search(self, tokens: list[str]) -> tuple:
         """Differences with the best lineage, with the best two, these two, and the last place before the break."""
-        own = np.zeros(len(self.column), bool)
-        own[[self.column[t] for t in tokens]] = True
-        until = np.cumsum(self.typical != own, axis=1, dtype=np.int32)
-        if not until.size:
+        if not self.without.size:
             return 0, 0, self.lineages[0], self.lineages[0], None, None
-        total = until[:, -1]
-        left, right = until[:, self.cuts], total[:, None] - until[:, self.cuts]
-        both = left.min(axis=0) + right.min(axis=0)
+        own = np.sort([self.column[t] for t in tokens]).astype(int)
+        changes = np.zeros((len(own) + 1, len(self.lineages)), self.count)
+        np.cumsum(self.change[own], axis=0, out=changes[1:])
+        left = self.without + changes[np.searchsorted(own, self.cuts, "right")]
+        total = left[-1]
+        right = total - left
+        both = left.min(axis=1) + right.min(axis=1)
         cut = int(both.argmin())
         gene, pos = self.places[cut]
-        return int(total.min()), int(both[cut]), self.lineages[left[:, cut].argmin()], self.lineages[right[:, cut].argmin()], GENES[gene], pos
+        return int(total.min()), int(both[cut]), self.lineages[left[cut].argmin()], self.lineages[right[cut].argmin()], GENES[gene], pos
 
 
 def recombinant_scores(df: DataFrame) -> DataFrame:

@@ -76,3 +76,21 @@ def test_links_add_exactly_one_token(spark):
     assert rows_of(found) == [
         ("S_A1B", "S_A1B,S_A2B", "S_A2B", 4, 3), ("S_A1B", "S_A1B,S_A3B", "S_A3B", 4, 2),
         ("S_A1B,S_A2B", "S_A1B,S_A2B,S_A3B", "S_A3B", 3, 1), ("S_A1B,S_A3B", "S_A1B,S_A2B,S_A3B", "S_A2B", 2, 1)]
+
+
+def test_break_points_against_all_pairs_of_lineages():
+    profiles = {"A": ["NSP1_A5B", "Spike_N9Y", "N_K3R"], "B": ["NSP1_A5C", "Spike_N9Y", "Spike_D7G"], "C": []}
+    points = recombinants.BreakPoints(profiles)
+    tokens = list(points.column)
+    for own in ([t for k, t in enumerate(tokens) if n >> k & 1] for n in range(2 ** len(tokens))):
+        apart = {name: [(t in own) != (t in typical) for t in tokens] for name, typical in profiles.items()}
+        one, two, left, right, *place = points.search(own)
+        cut = 1 + max(k for k, t in enumerate(tokens) if recombinants._place(t) == (recombinants.GENES.index(place[0]), place[1]))
+        assert one == min(map(sum, apart.values()))
+        assert two == sum(apart[left][:cut]) + sum(apart[right][cut:])
+        assert two == min(sum(a[:k]) + sum(b[k:]) for a in apart.values() for b in apart.values() for k in range(1, len(tokens) + 1)
+                          if k == len(tokens) or recombinants._place(tokens[k - 1]) != recombinants._place(tokens[k]))
+
+
+def test_lineages_without_typical_substitutions():
+    assert recombinants.BreakPoints({"A": [], "B": []}).search([]) == (0, 0, "A", "A", None, None)
