@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genosurv.functions.text import null_missing
@@ -177,9 +177,7 @@ def ingest_metadata(raw: DataFrame, typed_path: str, quarantine_path: str,
     """
     from genosurv.sources.versions import write_version
 
-    read = Observation("rows_read")
-    counted = raw.observe(read, F.count(F.lit(1)).alias("rows"))
-    typed = cast_metadata(check_metadata(null_missing_tokens(counted)).filter(F.col("bad_column").isNull())).select(*METADATA_COLUMNS, *extra_columns(raw))
+    typed = cast_metadata(check_metadata(null_missing_tokens(raw)).filter(F.col("bad_column").isNull())).select(*METADATA_COLUMNS, *extra_columns(raw))
     checked = check_metadata(null_missing_tokens(raw))
     bad = checked.filter(F.col("bad_column").isNotNull()).select(
         "accession_id", "source_file", "bad_column", "bad_value")
@@ -191,7 +189,7 @@ def ingest_metadata(raw: DataFrame, typed_path: str, quarantine_path: str,
     spark = raw.sparkSession
     kept = spark.read.parquet(typed_version).count()
     quarantined = spark.read.parquet(bad_version).count()
-    return {"read": read.get["rows"], "kept": kept, "quarantined": quarantined,
+    return {"read": raw.count(), "kept": kept, "quarantined": quarantined,
             "typed": typed_version, "quarantine": bad_version}
 
 
