@@ -4,6 +4,7 @@ import glob
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from fixtures import assert_same, data_dir, fx1_frame, rows_of
 from pyspark.sql import functions as F
@@ -41,6 +42,26 @@ def test_merge_rewrites_only_touched_parts(spark):
     assert store.read().count() == 10
 
 
+def test_merge_stores_rows_of_the_dump_only(spark):
+    path = tempfile.mkdtemp(prefix="snapshot-")
+    store = SnapshotStore(spark, path, parts=1)
+    store.merge(fx1_frame(spark), ["first"])
+    store.merge(dump(spark, "2023_09_04", ["S01", "S02"]), ["later"])
+    stored = [pq.ParquetFile(f) for f in files(path) if "/v000001-" in f]
+    assert sum(f.metadata.num_rows for f in stored if "aa_substitutions" in f.schema.names) == 2
+
+
+def test_rows_of_one_date_are_chosen_across_merges(spark):
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="snapshot-"), parts=2)
+    later = [dump(spark, "2023_09_04", ["S01", "S02", "S03"], pango_lineage=x) for x in ("BA.5", "XBB.1", "BA.2")]
+    nameless = dump(spark, "2023_09_04", ["S04", "S05"], accession_id=None)
+    merges = [fx1_frame(spark), later[0], later[1].unionByName(later[1]), later[2].unionByName(nameless), dump(spark, "2022_12_05", ["S01"])]
+    for k, rows in enumerate(merges):
+        store.merge(rows, [f"dump {k}"])
+        every = rows if k == 0 else every.unionByName(rows)
+        assert rows_of(store.read()) == rows_of(latest_versions(every))
+
+
 def test_stopped_merge_is_done_again(spark, monkeypatch):
     path = tempfile.mkdtemp(prefix="snapshot-")
     store = SnapshotStore(spark, path, parts=4)
