@@ -111,13 +111,10 @@ class SnapshotStore:
         return rivals.select(*PLACE).join(best, PLACE, "left_anti")
 
     def changes(self, version: int) -> DataFrame:
-        """Rows of the parts that a merge touched, with ``change`` 1, and those that were there before, with -1.
-
-        Accessions that the dump does not have are among both and cancel out in sums.
-        """
+        """Rows that a merge made current, with ``change`` 1, and those that it replaced, with -1."""
         parts = [p for e in self.log() if e.version == version for p in e.folders]
-        new = self.read(version, parts).withColumn("change", F.lit(1))
-        return new.unionByName(self.read(version - 1, parts).withColumn("change", F.lit(-1)))
+        rows = _marked(self._rows(), now=self._index(version, parts), before=self._index(version - 1, parts))
+        return rows.withColumn("change", F.col("now") - F.col("before")).filter("change <> 0").select(*METADATA_COLUMNS, "change")
 
 
 def _marked(rows: DataFrame, **places: DataFrame) -> DataFrame:

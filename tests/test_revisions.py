@@ -60,6 +60,9 @@ def test_rows_of_one_date_are_chosen_across_merges(spark):
         store.merge(rows, [f"dump {k}"])
         every = rows if k == 0 else every.unionByName(rows)
         assert rows_of(store.read()) == rows_of(latest_versions(every))
+    changed = [(r.accession_id, r.pango_lineage, r.change) for r in store.changes(2).collect()]
+    assert sorted(changed) == [(a, x, n) for a in ("S01", "S02", "S03") for x, n in (("BA.5", -1), ("XBB.1", 1))]
+    assert store.changes(4).count() == 0
 
 
 def test_stopped_merge_is_done_again(spark, monkeypatch):
