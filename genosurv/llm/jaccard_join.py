@@ -17,8 +17,9 @@ that are still apart are then compared with each other:
 * Entries of up to ``FULL`` classes give their pairs.
 * A pair that meets in fuller entries only must share several of them, the more
   the larger its sets are. So a class with fewer full entries than that leaves
-  them all, as long documents with a widespread passage do. Others leave all but
-  the first ones, and a pair is formed once, in the first entry that it shares.
+  them all, as long documents with a widespread passage do. Others keep only the
+  first ones. Each class brings its few smallest entries along, so that nearly
+  every pair is formed once, in the smallest entry that it shares.
 
 A bitmap of each set bounds the intersection and rules most pairs out; the rest
 are counted exactly.
@@ -53,6 +54,8 @@ PAIRED = 64
 EXTENDED = 8
 #: Classes up to which an index entry gives all of its pairs.
 FULL = 16
+#: Smallest full entries of a class that tell which pairs have met. Entries are hashes, so similar sets share one of them.
+EARLY = 8
 #: A set is widespread if one row in so many has it.
 WIDESPREAD = 10_000
 #: Classes up to which a list of them is sent to every executor; a longer one is joined by a shuffle.
@@ -197,27 +200,45 @@ def promising(shared: DataFrame, facts: DataFrame) -> DataFrame:
     return both.where((F.col("shared") + F.least("x.full", "y.full") >= shared_entries(F.least("x.n", "y.n"))) & possible("x", "y")).select("a", "b")
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a`` and ``b`` whose sets link, by exact counts."""
-    one, two = (sets.select(F.col("class").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
-    both = pairs.join(one, "a").join(two, "b")
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    return both.where(100 * common >= SAME * (F.size("a_set") + F.size("b_set") - common)).select("a", "b").distinct()
+def common_shingles(one: pa.Array, two: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes of the intersection and of the union of the sets of each text in ``one`` and the text beside it in ``two``."""
+    both = [shingle_sets(texts) for texts in (one, two)]
+    sizes = [np.diff(starts) for starts, _ in both]
+    rows = [np.repeat(np.arange(len(one)), n).astype(np.uint64) << np.uint64(BITS) for n in sizes]
+    packed = np.sort(np.concatenate([row | tokens for row, (_, tokens) in zip(rows, both, strict=True)]))
+    twice = packed[1:][packed[1:] == packed[:-1]] >> np.uint64(BITS)
+    common = np.bincount(twice.astype(np.int64), minlength=len(one))
+    return common, sizes[0] + sizes[1] - common
 
 
-def class_shingles(documents: DataFrame, classes: DataFrame) -> DataFrame:
-    """Store the whole sets of the given classes, read again from their first documents."""
+def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a`` and ``b`` whose sets link, by exact counts.
 
-    def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-        starts, tokens = shingle_sets(batch.column(1))
-        lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(tokens.view(np.int64)))
-        return pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, set_hashes(starts, tokens)), lists], ["doc_id", "k1", "k2", "shingles"])
+    Texts are moved rather than sets, which take several times the room, and only those of the pairs.
+    """
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in slices(b, 3)):
+            common, union = common_shingles(part.column(2), part.column(3))
+            yield part.select(["a", "b"]).filter(pa.array(100 * common >= SAME * union))
+
+    one, two = (texts.select(F.col("class").alias(c), F.col("text").alias(f"{c}_text")).join(sized(pairs.select(c).distinct()), c, "left_semi") for c in "ab")
+    both = pairs.join(one, "a").join(two, "b").select("a", "b", "a_text", "b_text")
+    return text_batches(both).mapInArrow(linked, "a long, b long").distinct()
+
+
+def class_texts(documents: DataFrame, classes: DataFrame) -> DataFrame:
+    """Store a text of each given class, read again from its first document."""
+
+    def hashed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        keys = map(pa.array, set_hashes(*shingle_sets(batch.column(1))))
+        return pa.RecordBatch.from_arrays([batch.column(0), *keys, batch.column(1)], ["doc_id", "k1", "k2", "text"])
 
     source = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    found = map_texts(source, sets, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, k1 long, k2 long, shingles array<long>")
+    found = map_texts(source, hashed, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, k1 long, k2 long, text string")
     wanted = sized(classes.select("class", F.col("k1").alias("w1"), F.col("k2").alias("w2"), F.col("doc_id").alias("first")))
     same = (F.col("k1") == F.col("w1")) & (F.col("k2") == F.col("w2")) & F.col("doc_id").eqNullSafe(F.col("first"))
-    return stored(found.join(wanted, same).select("class", "shingles"), "shingles")
+    return stored(found.join(wanted, same).select("class", "text"), "texts", "zstd")
 
 
 def class_index(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -253,9 +274,11 @@ def apart_pairs(index: DataFrame, facts: DataFrame, roots: DataFrame) -> tuple[D
     full = index.where(F.col("held") > FULL).join(sized(known.where("full >= least").select("class", "full", "least")), "class")
     lists = full.groupBy("class", "full", "least").agg(ordered.alias("every"))
     lists = lists.select("class", F.slice("every", 1, F.col("full") - F.col("least") + 1).alias("every"))
-    firsts = lists.select("class", F.col("every.entry").alias("every"), F.posexplode("every").alias("place", "one"))
-    firsts = firsts.select("class", "one.entry", "one.low", F.slice("every", 1, F.col("place")).alias("before"))
+    lists = lists.withColumn("early", F.slice(F.sort_array("every.entry"), 1, EARLY))
+    firsts = lists.select("class", "early", F.explode("every").alias("one"))
+    firsts = firsts.select("class", "one.entry", "one.low", F.filter("early", lambda e: e < F.col("one.entry")).alias("before"))
     meeting = stored(firsts.join(sized(lows), "low").join(sized(known), "class").withColumn("stray", F.col("root") != F.col("low_root")), "full_entries")
+    meeting = meeting.select("class", "entry", "root", "n", "stray", "before", *_maps())
     many = _pairs(meeting, possible("x", "y") & ~F.arrays_overlap("x.before", "y.before"))
     return few, many.select("a", "b").distinct()
 
@@ -274,14 +297,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     owners = rows.where("n > 0").groupBy("k1", "k2").agg(F.min("row").alias("class"), F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
     classes = rows.join(sized(owners.select("class")), F.col("row") == F.col("class"), "left_semi").withColumnRenamed("row", "class")
     index, facts = class_index(classes)
-    sets = class_shingles(documents, facts)
+    texts = class_texts(documents, facts)
 
     first = index.where("class <> low").select("class", F.explode(F.array("low", "high")).alias("other"))
     first = first.where("class <> other").select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b"))
-    links = stored(verified(promising(first, facts), sets), "pairs")
+    links = stored(verified(stored(promising(first, facts), "pairs"), texts), "links")
     few, many = apart_pairs(index, facts, components(links))
     left = stored(promising(few, facts).union(many).distinct(), "pairs")
-    roots = components(links.union(verified(left, sets)))
+    roots = components(links.union(verified(left, texts)))
 
     member = owners.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     smallest = member.groupBy("root").agg(F.min("least_id").alias("component_id"))

@@ -1,10 +1,12 @@
 import random
+from pathlib import Path
 
 import pytest
 from brute import components, shingles
 
 from genosurv.llm import jaccard_join
 from genosurv.operators import lookup
+from genosurv.session import shared_dir
 
 
 def invented(seed):
@@ -37,3 +39,14 @@ def test_components_match_all_pairs_however_full_entries_are(spark, monkeypatch,
     expected = components(texts)
     assert found == {k: (len(shingles(t)), expected[k]) for k, t in texts.items()}
     assert 10 < len(set(expected.values())) < len(texts) - 12
+
+
+def test_near_copies_of_long_texts_store_less_than_the_texts_take(spark):
+    """The texts are made up for this test."""
+    stored = lambda: sum(f.stat().st_size for f in Path(shared_dir(spark)).rglob("*.parquet") if f.is_file())
+    base = [f"w{random.Random(k).randrange(10**6)}" for k in range(20_000)]
+    texts = [" ".join([*base[:k], "other", *base[k:]]) for k in range(0, 20_000, 1000)]
+    before = stored()
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in jaccard_join.near_duplicates(rows).collect()} == {0}
+    assert stored() - before < sum(map(len, texts))
