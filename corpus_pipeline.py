@@ -39,6 +39,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ranks = bpe_tree.read_ranks()
     text = F.coalesce("text", F.lit("")).alias("text")
     coded = bpe_tree.encode_texts(docs.select(F.struct("doc_id", F.sha2(text, 256).alias("digest")).alias("key"), text), ranks, key="key")
+    # Stored here, so that a task runs one Python worker at a time: encoding and decoding in one go would hold two in memory.
+    coded = stored(coded, "token_ids", "zstd")
     decoded = bpe_tree.decode_ids(coded.select("key.*", "token_ids", F.col("token_ids").alias("ids")), ranks, ids="ids")
     exact = F.sha2("decoded", 256) == F.col("digest")
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", exact.alias("exact"))

@@ -83,3 +83,10 @@ def test_pipeline_keeps_clean_documents(spark, documents, texts):
     hidden = corpus_pipeline.hide_secrets(spark, kept, "")
     assert {r.doc_id: r.text for r in hidden.collect()} == {r.doc_id: r.text for r in kept.collect()}
     assert corpus_pipeline.tokenize(spark, hidden, "").where(~F.col("exact")).count() == 0
+
+
+def test_tokenizing_runs_one_python_worker_in_a_task(spark, documents):
+    import corpus_pipeline
+
+    plan = corpus_pipeline.tokenize(spark, documents, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
